@@ -74,3 +74,34 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return stored.select(*df.columns)
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the Python workers that run its UDFs.
+
+    Local sessions get the package folder on the workers' ``PYTHONPATH``;
+    cluster sessions get a zip of the package in the shared folder, added with
+    ``addPyFile`` once per session.  Deployments that install the package on
+    every node need neither, and nothing changes for them.
+    """
+    import corpusflow
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    root = os.path.dirname(os.path.dirname(os.path.abspath(corpusflow.__file__)))
+    if sc.master.startswith("local"):
+        paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if root not in paths:
+            sc.environment["PYTHONPATH"] = os.pathsep.join([root] + paths)
+        return
+    if getattr(sc, "_corpusflow_shipped", False):
+        return
+    import shutil
+
+    zip_base = os.path.join(local_path(shared_dir(spark)), "corpusflow-py", uuid.uuid4().hex, "corpusflow")
+    os.makedirs(os.path.dirname(zip_base), exist_ok=True)
+    archive = shutil.make_archive(zip_base, "zip", root, "corpusflow")
+    sc.addPyFile(archive)
+    sc._corpusflow_shipped = True
