@@ -25,15 +25,29 @@ def term_frequencies(posts: DataFrame, stop: DataFrame) -> DataFrame:
     )
 
 
-def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None) -> DataFrame:
+def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None, unit_col: str | None = None) -> DataFrame:
     """``post_id, term, tf, df, tfidf`` for every term occurring in a post.
 
-    ``N`` is the number of rows of ``posts`` (posts without terms count too);
-    ``df`` counts the post ids containing the term.
+    ``N`` is the number of rows of ``posts`` (posts without terms count too).
+    ``df`` counts the posts containing the term.  When several rows share a
+    ``post_id``, pass ``unit_col`` (a column unique per row): ``df`` then counts
+    rows and ``tf`` sums over the rows of the id.
     """
     n = posts.count() if n_posts is None else n_posts
-    tf = term_frequencies(posts, stop)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    if unit_col is None:
+        tf = term_frequencies(posts, stop)
+        df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    else:
+        per_unit = term_frequencies(
+            posts.select(F.col(unit_col).alias("post_id"), "text"), stop
+        ).withColumnRenamed("post_id", unit_col)
+        df = per_unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+        ids = posts.select(unit_col, "post_id")
+        tf = (
+            per_unit.join(ids, unit_col)
+            .groupBy("post_id", "term")
+            .agg(F.sum("tf").cast("long").alias("tf"))
+        )
     return tf.join(df, "term").select(
         "post_id",
         "term",
