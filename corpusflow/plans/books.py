@@ -319,12 +319,6 @@ BOOK_PATHS = (
     "ELSE stem || '.epub' END AS path FROM p"
 )
 
-STORE_LATEST_PAGES = """
-  SELECT url, fetch_id, fetched_at, http_status, content_type, body FROM web_pages
-  WHERE http_status = 200 AND body IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
-"""
-
 PARSE_READING_LISTS = """
   WITH r AS (SELECT response_id, account_id, fetched_at,
                     CASE WHEN json_valid(body) AND json_type(body::JSON -> 'list') = 'OBJECT'

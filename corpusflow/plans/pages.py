@@ -51,3 +51,13 @@ def page_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.select("url", F.explode(cleanup.phrase_rows("text")).alias("r")).select(
         "url", "r.line_no", "r.phrase_no", "r.chunk", "r.n_fields", "r.label"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement of what store_latest_pages returns.
+
+STORE_LATEST_PAGES = """
+  SELECT url, fetch_id, fetched_at, http_status, content_type, body FROM web_pages
+  WHERE http_status = 200 AND body IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""

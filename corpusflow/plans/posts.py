@@ -368,3 +368,16 @@ QUARANTINE_TWEETS = r"""
   WHERE created_at IS NULL OR text IS NULL OR NOT regexp_matches(created_at, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
         OR try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') IS NULL
 """
+
+
+def approx_daily_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct posting accounts per UTC day (HLL sketches)."""
+    from corpusflow.operators.sketches import approx_daily_distinct_users as estimate
+
+    return estimate(posts(spark, tables_dir))
+
+
+EXACT_DAILY_DISTINCT_USERS = (
+    "WITH v AS (" + VALID_POSTS + ") SELECT CAST(created_utc AS DATE) AS day, "
+    "CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM v WHERE user_id IS NOT NULL GROUP BY 1"
+)
