@@ -128,7 +128,7 @@ def fit_topic_model(train: DataFrame, stop_words: list[str], reg: float | None =
     Features are computed once and stored; the regularisation grid then only
     re-runs the optimiser.  Returns a pipeline that scores raw text.
     """
-    indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep").fit(train)
+    indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="error").fit(train)
     data = _stored(indexer.transform(featurize(train, stop_words)), "topic_features")
 
     def fit(rows, r):
