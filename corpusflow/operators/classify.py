@@ -63,6 +63,9 @@ def train_test_split(consensus: DataFrame, posts: DataFrame, test_share: float =
 
 
 REG_GRID = (0.0, 0.001, 0.01, 0.1, 1.0)
+# Binary labels are often imbalanced; the strongest settings shrink the model
+# to its intercept, i.e. to the majority class, which validation can then pick.
+BINARY_REG_GRID = REG_GRID + (10.0, 100.0)
 
 
 def with_model_tokens(df: DataFrame) -> DataFrame:
@@ -198,7 +201,7 @@ def fit_binary_model(train: DataFrame, target: str, stop_words: list[str], reg:
         return LogisticRegression(featuresCol="features", labelCol=target, maxIter=50, regParam=r).fit(rows)
 
     if reg is None:
-        reg = choose_reg(data, fit, lambda m, rows: _accuracy(m, rows, target))
+        reg = choose_reg(data, fit, lambda m, rows: _accuracy(m, rows, target), BINARY_REG_GRID)
     return PipelineModel(stages=[featurizer(stop_words), fit(data, reg)])
 
 
