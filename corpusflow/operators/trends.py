@@ -45,6 +45,15 @@ def search_posts(posts: DataFrame, query: str) -> DataFrame:
     return posts.filter(_matches_all(text_tokens("text"), sorted(set(words))))
 
 
+def count_by_day(matched: DataFrame, term: str) -> DataFrame:
+    """``term, date, count`` of already matched posts (one row per post)."""
+    return (
+        matched.groupBy(F.col("day").alias("date"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.lit(term).alias("term"), "date", "count")
+    )
+
+
 def daily_query_counts(posts: DataFrame, query: str) -> DataFrame:
     """Per UTC day, the number of posts containing every query word.
 
@@ -52,11 +61,7 @@ def daily_query_counts(posts: DataFrame, query: str) -> DataFrame:
     """
     words = query_tokens(posts.sparkSession, query)
     matched = posts.filter(_matches_all(text_tokens("text"), sorted(set(words))))
-    return (
-        matched.groupBy(F.col("day").alias("date"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.lit(query_term(words)).alias("term"), "date", "count")
-    )
+    return count_by_day(matched, query_term(words))
 
 
 def multi_query_daily_counts(posts: DataFrame, queries: list[str]) -> DataFrame:

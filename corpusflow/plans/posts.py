@@ -153,8 +153,13 @@ def _matching_ids(spark: SparkSession, tables_dir: str, query: str) -> DataFrame
 
 
 def daily_query_counts(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    """Per UTC day, the number of valid posts containing every query word."""
-    return trends.daily_query_counts(_matching_ids(spark, tables_dir, query), query)
+    """Per UTC day, the number of valid posts containing every query word.
+
+    The query filter runs on raw rows before copies are dropped, so the
+    de-duplication shuffle only carries matching posts.
+    """
+    term = text_fns.query_term(text_fns.query_tokens(spark, query))
+    return trends.count_by_day(_matching_ids(spark, tables_dir, query), term)
 
 
 def multi_query_daily_counts(spark: SparkSession, tables_dir: str, queries=DEFAULT_QUERIES) -> DataFrame:
