@@ -386,3 +386,26 @@ EXACT_DAILY_DISTINCT_USERS = (
     "WITH v AS (" + VALID_POSTS + ") SELECT CAST(created_utc AS DATE) AS day, "
     "CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM v WHERE user_id IS NOT NULL GROUP BY 1"
 )
+
+
+def _topics_and_days(spark: SparkSession, tables_dir: str, min_len: int):
+    p = _stored_posts(spark, tables_dir)
+    topics = trends.topics(p, stop_words_table(spark, tables_dir), min_len)
+    per_day = p.groupBy("day").agg(F.count(F.lit(1)).alias("n_posts"))
+    return topics, per_day
+
+
+def approx_term_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.005, min_len: int = 3) -> DataFrame:
+    """Per day, topic words used by at least ``share`` of the posts (approximate counts)."""
+    from corpusflow.operators import sketches
+
+    topics, per_day = _topics_and_days(spark, tables_dir, min_len)
+    return sketches.approx_term_heavy_hitters(topics, per_day, share)
+
+
+def approx_daily_trends(spark: SparkSession, tables_dir: str, k: int = 10, min_len: int = 3) -> DataFrame:
+    """Each day's k leading topic words from bounded per-day summaries."""
+    from corpusflow.operators import sketches
+
+    topics, per_day = _topics_and_days(spark, tables_dir, min_len)
+    return sketches.approx_daily_trends(topics, per_day, k)
