@@ -4,6 +4,7 @@ import os
 from corpusflow.plans.posts import ingest_posts
 from corpusflow.sources.tweets import TWEET_SCHEMA
 
+# Captured posts are made up for the test.
 R = dt.datetime(2012, 1, 9)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import tfidf, trends
 from corpusflow.sources.tweets import TWEET_SCHEMA, valid_posts
 
+# Posts, accounts and times are made up for the tests.
 D = {6: "Fri Jan 06 10:00:00 +0000 2012", 7: "Sat Jan 07 10:00:00 +0000 2012", 8: "Sun Jan 08 10:00:00 +0000 2012"}
 POSTS = [
     (1, 6, "De kat en de hond"),
