@@ -16,6 +16,14 @@ WS_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 NOT_WS_CLASS = "[^" + WS_CLASS[1:]
+# The same 29 characters as a plain string, for trimming without a regex.
+WS_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E))
+    + "".join(chr(c) for c in range(0x1C, 0x21))
+    + "\u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # Line breaks as Python's str.splitlines() sees them.
 NL_PATTERN = r"\r\n|[\n\x{000B}\x{000C}\r\x{001C}-\x{001E}\x{0085}\x{2028}\x{2029}]"
 # A word token: a maximal run of Unicode letters, marks and digits.
@@ -31,7 +39,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove WS characters from both ends (Python ``str.strip()``)."""
-    return F.regexp_replace(_col(c), "^" + WS_CLASS + "+|" + WS_CLASS + "+$", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def normalize_text(c: Column | str) -> Column:
