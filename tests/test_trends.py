@@ -92,3 +92,11 @@ def test_arrival_lag_and_quarantine(spark):
     got = sorted((r.id, r.reason) for r in rejected_posts(df).collect())
     assert got == [(2, "bad_time"), (3, "bad_time"), (4, "no_text")]
     assert valid_posts(df).count() == 1
+
+
+def test_trend_plans_stay_in_jvm(spark):
+    p = _posts(spark)
+    for df in (trends.daily_term_counts(p, _stop(spark)), trends.daily_query_counts(p, "kat"), tfidf.tf_idf(p, _stop(spark), 7)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan
+        assert "partial_count" in plan or "partial_" in plan
