@@ -8,6 +8,7 @@ of those it has met and looks the rest up.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,26 +37,24 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_file(path)
         self.letters = _byte_letters()
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
-    def _run(self, run: str) -> list[int]:
+    def _run(self, run: str) -> tuple[int, ...]:
         found = self.known.get(run)
         if found is None:
-            spelled = run.lower().encode().decode("latin-1").translate(self.letters)
-            found = self.known[run] = [t.id for t in self.whole.model.tokenize(spelled)]
+            # ASCII letters and signs stand for themselves in the vocabulary.
+            spelled = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+            found = self.known[run] = tuple([t.id for t in self.whole.model.tokenize(spelled)])
         return found
 
-    def word(self, word: str) -> list[int]:
+    def word(self, word: str) -> tuple[int, ...]:
         """The ids of one word; the same as the tokenizer gives for the word alone."""
-        found = self.known.get(word)
-        if found is None:
-            parts = SIMPLE.fullmatch(word)
-            if parts:
-                found = self._run(parts[1]) + (self._run(parts[2]) if parts[2] else [])
-            else:
-                found = self.whole.encode(word, add_special_tokens=False).ids
-            self.known[word] = found
-        return found
+        parts = SIMPLE.fullmatch(word)
+        if parts is None:
+            found = self.known[word] = tuple(self.whole.encode(word, add_special_tokens=False).ids)
+            return found
+        letters, signs = parts.groups()
+        return self._run(letters.lower()) + self._run(signs) if signs else self._run(letters.lower())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids start and end."""
@@ -65,9 +64,10 @@ class WordTokenizer:
         starts = np.asarray(words.offsets).astype(np.int64)
         flat = words.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
         starts -= starts[0]
-        ids = [self.word(w) if w else [] for w in flat.dictionary.to_pylist()]
+        known, word = self.known.get, self.word
+        ids = [known(w) or word(w) if w else () for w in flat.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        table = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         first = np.concatenate([[0], np.cumsum(sizes)])[:-1]
         at = np.asarray(flat.indices).astype(np.int64)
         length = sizes[at] if len(at) else np.zeros(0, np.int64)
