@@ -18,8 +18,7 @@ LG_CONFIG_K = 14  # about 0.8% relative standard error
 def approx_daily_distinct_users(posts: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """``day, users``: estimated distinct non-null ``user_id`` per UTC day."""
     return (
-        posts.filter(F.col("user_id").isNotNull())
-        .groupBy("day")
+        posts.groupBy("day")
         .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
         .select("day", F.hll_sketch_estimate("sketch").cast("long").alias("users"))
     )

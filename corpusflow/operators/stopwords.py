@@ -1,61 +1,29 @@
 """Dropping stop words from token arrays and exploded term rows.
 
-Stop lists are small by nature, but their size is checked before they are
-inlined as a literal set: a list above ``INLINE_LIMIT`` words is applied with a
-join instead, which is exact at any size.
+Stop words are applied with an anti-join, whatever the length of the list: Spark
+broadcasts a list that it has measured to be small and shuffles a large one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 20_000
 
-
-def inline_words(stop: DataFrame) -> list[str] | None:
-    """The prepared stop words as a Python list, or None when above the limit."""
-    head = stop.select("word").limit(INLINE_LIMIT + 1).collect()
-    if len(head) > INLINE_LIMIT:
-        return None
-    return sorted(r["word"] for r in head)
-
-
-def without_stop_words(tokens: Column, words: list[str]) -> Column:
-    """Tokens minus the (inlined) stop words, order and repeats kept."""
-    if not words:
-        return tokens
-    return F.filter(tokens, lambda t: ~t.isin(words))
+def drop_stop_terms(rows: DataFrame, stop: DataFrame, term_col: str = "term") -> DataFrame:
+    """Rows whose ``term_col`` is not a stop word.  ``stop`` has one column ``word``."""
+    return rows.join(stop.select(F.col("word").alias(term_col)), term_col, "left_anti").select(*rows.columns)
 
 
-def remove_stopwords(posts: DataFrame, stop: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def remove_stopwords(posts: DataFrame, stop: DataFrame, tokens_col: str = "tokens", id_col: str = "post_id") -> DataFrame:
     """``terms``: each post's tokens without stop words, in order, repeats kept.
 
-    Keeps every other column.  ``stop`` has one column ``word``.
+    Keeps every other column.  ``id_col`` must be unique; a post that loses all its
+    tokens keeps an empty array.
     """
-    words = inline_words(stop)
-    if words is not None:
-        return posts.withColumn("terms", without_stop_words(F.col(tokens_col), words))
-    # Large list: explode with positions, anti-join, and rebuild each array in
-    # position order.  Groups are single posts, so they stay small.
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "word"))
-    kept = exploded.join(stop, "word", "left_anti")
-    rebuilt = kept.groupBy("_row").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("_pos", "word"))), lambda s: s["word"]
-        ).alias("terms")
+    tokens = posts.select(id_col, F.posexplode(tokens_col).alias("_pos", "_token"))
+    kept = drop_stop_terms(tokens, stop, "_token").groupBy(id_col).agg(
+        F.array_sort(F.collect_list(F.struct("_pos", "_token"))).alias("_kept")
     )
-    return (
-        keyed.join(rebuilt, "_row", "left")
-        .withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
-        .drop("_row")
-    )
-
-
-def drop_stop_terms(rows: DataFrame, stop: DataFrame, term_col: str = "term") -> DataFrame:
-    """Rows whose ``term_col`` is not a stop word (filter or anti-join)."""
-    words = inline_words(stop)
-    if words is not None:
-        return rows.filter(~F.col(term_col).isin(words)) if words else rows
-    return rows.join(stop.withColumnRenamed("word", term_col), term_col, "left_anti")
+    terms = F.coalesce(F.col("_kept._token"), F.array().cast("array<string>"))
+    return posts.join(kept, id_col, "left").select(*posts.columns, terms.alias("terms"))

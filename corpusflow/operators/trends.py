@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import query_term, query_tokens, text_tokens
-from corpusflow.operators.stopwords import inline_words, without_stop_words, drop_stop_terms
+from corpusflow.operators.stopwords import drop_stop_terms
 
 
 def with_tokens(posts: DataFrame) -> DataFrame:
@@ -98,20 +98,8 @@ def multi_query_daily_counts(posts: DataFrame, queries: list[str]) -> DataFrame:
 
 def topics(posts: DataFrame, stop: DataFrame, min_len: int = 3) -> DataFrame:
     """One row per (post, distinct topic word): ``post_id, day, term``."""
-    words = inline_words(stop)
-    toks = text_tokens("text")
-    if words is not None:
-        kept = F.filter(
-            without_stop_words(toks, words), lambda t: F.char_length(t) >= F.lit(min_len)
-        )
-        return posts.select("post_id", "day", F.explode(F.array_distinct(kept)).alias("term"))
-    exploded = posts.select(
-        "post_id",
-        "day",
-        F.explode(F.array_distinct(F.filter(toks, lambda t: F.char_length(t) >= F.lit(min_len)))).alias(
-            "term"
-        ),
-    )
+    words = F.filter(text_tokens("text"), lambda t: F.char_length(t) >= F.lit(min_len))
+    exploded = posts.select("post_id", "day", F.explode(F.array_distinct(words)).alias("term"))
     return drop_stop_terms(exploded, stop)
 
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpusflow.functions.cleanup import clean_text
 from corpusflow.functions.epub import with_epub
@@ -78,26 +80,37 @@ def page_contents(fetches: DataFrame) -> DataFrame:
     return text.select("url", clean_text("text").alias("content"))
 
 
-def plan_books(articles: DataFrame, fetches: DataFrame, root: str) -> DataFrame:
-    """Result rows (no files yet): outcome, path and content per article."""
-    attached = art.attach_pages(articles, page_contents(fetches), page_cols=("content",))
+def plan_books(articles: DataFrame, fetches: DataFrame, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Result rows (no files yet): outcome, path and content per article.
+
+    Only pages that an accepted article asks for are chosen and parsed.  Columns of
+    ``articles`` named in ``keep`` stay in the result.
+    """
+    asked = articles.filter(F.col("reject_reason").isNull()).select("url").distinct()
+    attached = art.attach_pages(articles, page_contents(fetches.join(asked, "url", "left_semi")), page_cols=("content",))
     planned = art.book_paths(attached, root)
     accepted = F.col("reject_reason").isNull()
     return planned.select(
         "list_id", "pos", "url", "title", "author", "reject_reason",
         F.when(accepted, F.col("path")).alias("path"),
         F.when(accepted, F.col("content")).alias("content"),
+        *keep,
     )
 
 
 def convert_articles(
-    articles: DataFrame, fetches: DataFrame, root: str, on_conflict: str = "skip"
+    articles: DataFrame, fetches: DataFrame, root: str, on_conflict: str = "skip", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Plan, store, package and write books; returns the stored result rows."""
+    """Plan, store, package and write books; returns the stored result rows.
+
+    Fails if a planned book could not be written.
+    """
     spark = articles.sparkSession
-    planned = write_and_reload(plan_books(articles, fetches, root), new_table_path(spark, "book_plan"))
-    write_book_files(with_epub(planned), root, on_conflict)
-    return planned.select(*RESULT_COLUMNS)
+    planned = write_and_reload(plan_books(articles, fetches, root, keep), new_table_path(spark, "book_plan"))
+    refused = write_book_files(with_epub(planned), root, on_conflict).filter(F.col("outcome") == "refused").first()
+    if refused:
+        raise ValueError(f"book path {refused['path']!r} lies outside the root {root!r}")
+    return planned.select(*RESULT_COLUMNS, *keep)
 
 
 def _book_root(spark: SparkSession, root: str | None) -> str:
@@ -132,15 +145,9 @@ def write_books(
     return write_book_files(books, root, on_conflict)
 
 
-def books_under(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` of every file under ``root`` (listed by Spark, contents not read)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.regexp_replace("path", "^file:", "").alias("path"))
-    )
-    return files
+@F.pandas_udf(T.BooleanType())
+def _is_file(paths: pd.Series) -> pd.Series:
+    return paths.map(os.path.isfile)
 
 
 def resume_book_conversion(
@@ -155,7 +162,7 @@ def resume_book_conversion(
     root = _book_root(spark, root)
     result = convert_manifest_books(spark, tables_dir, root, on_conflict)
     accepted = result.filter(F.col("path").isNotNull()).select("list_id", "pos", "path")
-    return accepted.join(books_under(spark, root), "path", "inner").select("list_id", "pos", "path")
+    return accepted.filter(_is_file("path"))
 
 
 # ---------------------------------------------------------------- reading lists
@@ -232,36 +239,35 @@ def book_job_entry(spark: SparkSession, tables_dir: str, root: str | None = None
     """Dispatch every manifest by its source and convert it.
 
     URL sources and flat manifests go to the manifest conversion.  Reading-list
-    sources (``from.system == "readlater"``) run the reading-list conversion
-    with the mode and folder of the newest such manifest.  Returns the result
-    rows of both, with a ``source`` column.
+    sources (``from.system == "readlater"``) name no account, so every account's
+    saved articles go to each place that such a manifest names.  The paths of all
+    books are planned together, so equal titles of different sources stay apart.
+    Returns the result rows with a ``source`` column.
     """
     root = _book_root(spark, root)
     manifests = manifests_table(spark, tables_dir)
-    uploads = mf.latest_uploads(manifests)
-    fetches = read_table(spark, tables_dir, "web_pages")
-    url_rows = convert_articles(articles_from_manifests(manifests), fetches, root, on_conflict)
-    parts = [url_rows.withColumn("source", F.lit("url"))]
-    top = F.from_json("body", mf.BODY_SCHEMA)
+    top = mf.manifest_object(F.col("body"))
     to = F.from_json(top["to"], mf.TO_SCHEMA)
-    readlater = (
-        uploads.join(manifests.select(F.col("manifest_path").alias("list_id"), "body", "uploaded_at"), ["list_id", "body"])
+    places = (
+        mf.latest_uploads(manifests)
         .filter(mf.source_system(F.col("body")) == "readlater")
-        .select("uploaded_at", "list_id", F.coalesce(to["mode"], top["mode"]).alias("mode"),
-                F.coalesce(to["filePath"], top["filePath"]).alias("folder"))
-        .orderBy(F.desc("uploaded_at"), F.desc("list_id"))
-        .limit(1)
-        .collect()
+        .select(
+            F.when(F.coalesce(to["mode"], top["mode"]) == "remote", F.lit("remote")).alias("mode"),
+            art.safe_folder(F.coalesce(to["filePath"], top["filePath"])).alias("folder"),
+        )
+        .agg(F.collect_set(F.struct(F.coalesce("mode", F.lit("local")).alias("mode"), "folder")).alias("places"))
+    )
+    saved = reading_list_articles(art.dedupe_titles(art.newest_articles(_current(spark, tables_dir))), None, None)
+    placed = (
+        saved.drop("mode", "folder")
+        .crossJoin(places)  # one row
+        .select("*", F.inline("places"))
+        .withColumn("list_id", F.concat_ws(":", "list_id", "mode", "folder"))
+    )
+    articles = articles_from_manifests(manifests).withColumn("source", F.lit("url")).unionByName(
+        art.validate_articles(placed).select(*mf.ARTICLE_COLUMNS).withColumn("source", F.lit("readlater"))
     )
-    if readlater:
-        settings = readlater[0]
-        items = art.dedupe_titles(art.newest_articles(_current(spark, tables_dir)))
-        rl_rows = convert_articles(reading_list_articles(items, settings["mode"], settings["folder"]), fetches, root, on_conflict)
-        parts.append(rl_rows.withColumn("source", F.lit("readlater")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return convert_articles(articles, read_table(spark, tables_dir, "web_pages"), root, on_conflict, keep=("source",))
 
 
 # ---------------------------------------------------------------- reference SQL

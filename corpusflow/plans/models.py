@@ -35,8 +35,8 @@ def tweet_train_test_split(spark: SparkSession, tables_dir: str, test_share: flo
 
 
 def _stop_list(spark: SparkSession, tables_dir: str) -> list[str]:
-    # The prepared stop list is a small fixed table; it becomes a model parameter.
-    return [r["word"] for r in stop_words_table(spark, tables_dir).limit(100_000).collect()]
+    # All of the stop list becomes a parameter of the model.
+    return [r["word"] for r in stop_words_table(spark, tables_dir).collect()]
 
 
 def train_topic_model(spark: SparkSession, tables_dir: str, model_path: str | None = None):

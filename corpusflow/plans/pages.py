@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import cleanup
 from corpusflow.sources import web_pages
-from corpusflow.storage import new_table_path, read_table, write_and_reload
+from corpusflow.sinks.versions import read_latest, write_version
+from corpusflow.storage import new_table_path, read_table
 
 
 def fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,9 +20,11 @@ def fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_latest_pages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Store the current page of every URL and return the stored table."""
-    pages = web_pages.latest_pages(fetch_log(spark, tables_dir))
-    return write_and_reload(pages, path or new_table_path(spark, "pages"))
+    """Merge the fetch log into the page table at ``path``; returns its new version."""
+    path = path or new_table_path(spark, "pages")
+    fetches, known = fetch_log(spark, tables_dir), read_latest(spark, path)
+    pages = web_pages.latest_pages(fetches) if known is None else web_pages.merge_latest_pages(known, fetches)
+    return spark.read.parquet(write_version(pages, path))
 
 
 def decode_page_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:

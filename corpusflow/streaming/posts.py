@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusflow.functions.text import query_term, query_tokens, text_tokens
-from corpusflow.operators.stopwords import inline_words, without_stop_words
+from corpusflow.operators.trends import daily_term_counts
 from corpusflow.plans.posts import ingest_posts
 from corpusflow.sources.tweets import TWEET_SCHEMA, parse_created_at, utc_day
 
@@ -133,7 +133,7 @@ def current_counts(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 def daily_term_count_stream(
     spark: SparkSession,
     source_dir: str,
-    stop_words: list[str],
+    stop: DataFrame,
     out_dir: str,
     checkpoint: str,
     min_len: int = 3,
@@ -143,9 +143,7 @@ def daily_term_count_stream(
     """Keep ``term, date, count`` of topic words per UTC creation day up to date."""
 
     def counted(posts: DataFrame) -> DataFrame:
-        kept = F.filter(without_stop_words(text_tokens("text"), stop_words), lambda t: F.char_length(t) >= F.lit(min_len))
-        topics = posts.select(F.col("day").alias("date"), F.explode(F.array_distinct(kept)).alias("term"))
-        return topics.groupBy("term", "date").agg(F.count(F.lit(1)).alias("count"))
+        return daily_term_counts(posts, stop, min_len)
 
     stream = post_stream(spark, source_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(_delta_publisher(out_dir, ["term", "date"], counted))
@@ -178,11 +176,3 @@ def query_count_stream(
     stream = post_stream(spark, source_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(_delta_publisher(out_dir, ["term", "date"], counted))
     return _start(writer, checkpoint, available_now, None)
-
-
-def stop_list(stop: DataFrame) -> list[str]:
-    """Prepared stop words as a literal list (size checked)."""
-    words = inline_words(stop)
-    if words is None:
-        raise ValueError("stop list too large to inline into a streaming filter")
-    return words
