@@ -15,8 +15,10 @@ import numpy as np
 
 #: Steps through which errors flow back; the state itself carries on.
 STEPS = 32
-LANES_TRAINING, LANES_SCORING = 64, 512
-RATE = 0.01
+LANES_TRAINING, LANES_SCORING = 256, 512
+#: Tokens that training reads in one go; scoring reads documents of any length whole.
+LONGEST_TRAINING = 1024
+RATE = 0.015
 
 
 @dataclass(frozen=True)
@@ -238,6 +240,8 @@ class Trainer:
         self.mean, self.square, self.steps = np.zeros_like(flat), np.zeros_like(flat), 0
 
     def learn(self, tokens: np.ndarray, ends: np.ndarray) -> None:
+        """One pass.  Long documents are cut, so that all lanes stay busy to the end."""
+        ends = np.union1d(ends, np.arange(LONGEST_TRAINING, len(tokens), LONGEST_TRAINING))
         targets, docs, fresh = _grid(tokens, ends, LANES_TRAINING)
         inputs = _inputs(targets, fresh)
         state = np.zeros((targets.shape[1], self.shape.hidden), np.float32)

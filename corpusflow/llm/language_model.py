@@ -22,12 +22,12 @@ from corpusflow.llm.gated_network import Shape, Trainer, fresh_weights, score_do
 LISTED, IN_CLASS, TAILS, HIDDEN = 1024, 32, 32, 16
 #: Words whose counts every task holds (a few MB); others find their counts in a join.
 LEXICON = 200_000
-#: One document in so many trains the network in each round; the last round takes all.
-ROUNDS = (16, 1)
+#: One document in so many trains the network in each round.  Word counts cover all.
+ROUNDS = (16, 3)
 #: A task with few documents goes over them again until it has made so many steps.
-LEAST_STEPS = 150
+LEAST_STEPS = 60
 #: Tokens that a task trains or scores on at once, and weights in a block.
-TOKENS_AT_ONCE, BLOCK = 2_000_000, 4096
+TOKENS_AT_ONCE, BLOCK = 4_000_000, 4096
 
 
 def _words(texts: pa.Array) -> pa.Array:
@@ -35,9 +35,14 @@ def _words(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.large_string()))))
 
 
-def _tails(words: list[str]) -> np.ndarray:
-    """The tail class of words that the network does not list: by their last byte."""
-    return np.array([w.encode("utf-8", "surrogatepass")[-1] % TAILS if w else 0 for w in words], np.int64)
+def _tails(words: pa.Array) -> np.ndarray:
+    """The tail class of words that the network does not list: by their last byte; -1 for empty words."""
+    words = pa.concat_arrays([words.cast(pa.large_binary())])
+    if not pc.sum(pc.binary_length(words)).as_py():
+        return np.full(len(words), -1)
+    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    last = np.frombuffer(words.buffers()[2], np.uint8)[ends[1:] - 1].astype(np.int64) % TAILS
+    return np.where(np.diff(ends) > 0, last, -1)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             found = pc.value_counts(_words(batch["text"]).flatten())
             found = found.filter(pc.not_equal(found.field("values"), ""))
             words = found.field("values").cast(pa.string())
-            yield pa.RecordBatch.from_arrays([words, pa.array(_tails(words.to_pylist())), found.field("counts")], ["word", "tail", "n"])
+            yield pa.RecordBatch.from_arrays([words, pa.array(_tails(words), pa.int64()), found.field("counts")], ["word", "tail", "n"])
 
     return texts.select("text").mapInArrow(count, "word string, tail long, n long").groupBy("word", "tail").agg(F.sum("n").alias("n"))
 
@@ -126,7 +131,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
 
     top = counts.orderBy(F.col("n").desc(), "word").limit(LEXICON).toArrow()
     lexicon, seen = top["word"].combine_chunks().cast(pa.large_string()), top["n"].to_numpy().astype(np.float64)
-    tails = _tails(lexicon.to_pylist())
+    tails = _tails(lexicon)
     by_tail = {r["tail"]: r for r in counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("word").alias("words")).collect()}
     tail_n = np.array([by_tail[t]["n"] if t in by_tail else 0 for t in range(TAILS)], np.float64)
     tail_words = np.array([by_tail[t]["words"] if t in by_tail else 0 for t in range(TAILS)], np.float64)
@@ -148,10 +153,10 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
             at = np.asarray(pc.fill_null(pc.index_in(distinct, value_set=lexicon), -1)).astype(np.int64)
             rare = np.flatnonzero(at < 0)
             token = numbers[at] if len(lexicon) else np.zeros(len(at), np.int64)
-            token[rare] = 1 + LISTED + _tails(distinct.take(pa.array(rare)).to_pylist())
+            rare_tails = _tails(distinct.take(pa.array(rare)))
+            token[rare] = 1 + LISTED + rare_tails
             value = np.where(at >= 0, known[at], 0.0) if len(lexicon) else np.zeros(len(at))
-            empty = np.array([w == "" for w in distinct.take(pa.array(rare)).to_pylist()], bool)
-            blank = set(rare[empty].tolist())
+            blank = set(rare[rare_tails < 0].tolist())
             index = np.asarray(flat.indices).astype(np.int64)
             out = []
             for a, b in zip(starts[:-1] - starts[0], starts[1:] - starts[0]):
