@@ -76,12 +76,24 @@ def fresh_weights(shape: Shape, counts: np.ndarray, seed: int = 7) -> np.ndarray
     return flat
 
 
-def _normalised(logits: np.ndarray) -> np.ndarray:
-    """Log chances of each row.  States lie between -1 and 1, so the logits stay small."""
-    logits -= np.log(np.exp(logits) @ np.ones((logits.shape[1], 1), np.float32))
+def _errors(logits: np.ndarray, wanted: np.ndarray, scale: np.float32) -> np.ndarray:
+    """The gradient of the loss by the logits, times ``scale``: each row's chances, less one where it is right.
+
+    States lie between -1 and 1, so the logits stay small.
+    """
+    np.exp(logits, out=logits)
+    logits *= scale / (logits @ np.ones((logits.shape[1], 1), np.float32))
+    logits[np.arange(len(wanted)), wanted] -= scale
     return logits
 
 
+def _log_chances(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The log chance of one column per row."""
+    own = logits[np.arange(len(wanted)), wanted]
+    np.exp(logits, out=logits)
+    return own - np.log(logits @ np.ones(logits.shape[1], np.float32))
+
+
 def _states(w: dict[str, np.ndarray], tokens: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
     """The state after each step; ``fresh`` marks the first token of a document."""
     h = state.shape[1]
@@ -110,12 +122,10 @@ def _by_class(shape: Shape, classes: np.ndarray) -> Iterator[tuple[int, np.ndarr
 def token_scores(shape: Shape, w: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log chances of the targets; those of a tail stop at its class."""
     classes = shape.classes_of(targets)
-    rows = np.arange(len(targets))
-    out = _normalised(states @ w["classes"] + w["class_base"])[rows, classes]
+    out = _log_chances(states @ w["classes"] + w["class_base"], classes)
     for c, at in _by_class(shape, classes):
         words = slice(c * shape.in_class, (c + 1) * shape.in_class)
-        inner = _normalised(states[at] @ w["words"][words].T + w["word_base"][words])
-        out[at] += inner[np.arange(len(at)), targets[at] - 1 - words.start]
+        out[at] += _log_chances(states[at] @ w["words"][words].T + w["word_base"][words], targets[at] - 1 - words.start)
     return out
 
 
@@ -195,19 +205,16 @@ def gradients(shape: Shape, w: dict[str, np.ndarray], inputs: np.ndarray, fresh:
     flat = np.zeros(sum(int(np.prod(s)) for s in shape.parts().values()), np.float32)
     g, h = shape.split(flat), shape.hidden
     seen, wanted = states[real], targets[real]
-    classes, rows = shape.classes_of(wanted), np.arange(len(wanted))
+    classes = shape.classes_of(wanted)
     scale = np.float32(1 / max(1, len(wanted)))
-    error = np.exp(_normalised(seen @ w["classes"] + w["class_base"]))
-    error[rows, classes] -= 1
-    error *= scale
+    error = _errors(seen @ w["classes"] + w["class_base"], classes, scale)
     g["classes"][:], g["class_base"][:] = seen.T @ error, error.sum(0)
     to_state = error @ w["classes"].T
     for c, at in _by_class(shape, classes):
         words = slice(c * shape.in_class, (c + 1) * shape.in_class)
-        error = np.exp(_normalised(seen[at] @ w["words"][words].T + w["word_base"][words]))
-        error[np.arange(len(at)), wanted[at] - 1 - words.start] -= 1
-        error *= scale
-        g["words"][words], g["word_base"][words] = error.T @ seen[at], error.sum(0)
+        states_at = seen[at]
+        error = _errors(states_at @ w["words"][words].T + w["word_base"][words], wanted[at] - 1 - words.start, scale)
+        g["words"][words], g["word_base"][words] = error.T @ states_at, error.sum(0)
         to_state[at] += error @ w["words"][words]
     down = np.zeros_like(states)
     down[real] = to_state

@@ -22,8 +22,8 @@ from corpusflow.llm.gated_network import Shape, Trainer, fresh_weights, score_do
 LISTED, IN_CLASS, TAILS, HIDDEN = 1024, 32, 32, 16
 #: Words whose counts every task holds (a few MB); others find their counts in a join.
 LEXICON = 200_000
-#: One document in so many trains the network in each round.  Word counts cover all.
-ROUNDS = (16, 3)
+#: One document in so many trains the network in each round; the last round takes all.
+ROUNDS = (16, 1)
 #: A task with few documents goes over them again until it has made so many steps.
 LEAST_STEPS = 60
 #: Tokens that a task trains or scores on at once, and weights in a block.
