@@ -1,19 +1,29 @@
-"""Approximate per-day summaries built from mergeable sketches.
+"""Approximate per-day summaries built from Spark's mergeable sketches.
 
 Distinct accounts per day use Spark's HyperLogLog sketches
 (``hll_sketch_agg``): each task builds a small sketch per day, sketches merge
 in the shuffle, and the per-day state is a few kilobytes however many posts
 there are.  Below a few thousand distinct values the sketch is still in its
 exact list/set mode, so small days are counted exactly.
+
+Frequent topic words per day use ``approx_top_k``: each task keeps a bounded number
+of counters per day, and only those are shuffled, whatever the vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LG_CONFIG_K = 14  # about 0.8% relative standard error
 
+#: A summary with ``m`` counters over-estimates by at most this times (items seen / m).
+COUNTER_ERROR = 3.5
+#: Counters that ``approx_top_k`` accepts at most.
+MOST_COUNTERS = 1_000_000
+
 
 def approx_daily_distinct_users(posts: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """``day, users``: estimated distinct non-null ``user_id`` per UTC day."""
@@ -24,113 +34,35 @@ def approx_daily_distinct_users(posts: DataFrame, lg_config_k: int = LG_CONFIG_K
     )
 
 
-def daily_user_sketches(posts: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
-    """``day, sketch``: per-day sketches to store and merge with later data."""
-    return posts.filter(F.col("user_id").isNotNull()).groupBy("day").agg(
-        F.hll_sketch_agg("user_id", lg_config_k).alias("sketch")
-    )
-
-
-def merge_user_sketches(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Union two sketch tables day by day (for incremental updates)."""
-    return a.unionByName(b).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
-
-
-# ---------------------------------------------------------------- frequent terms
-#
-# Per-day frequent topic words from mergeable Misra-Gries summaries.  Each task
-# keeps at most ``k`` counters per day (decrementing all counters by the
-# (k+1)-th largest when it holds more) and records the decrement; summaries
-# merge by summing counters and decrements, then reducing to ``k`` again.  A
-# kept counter ``c`` then satisfies ``true - delta <= c <= true`` where
-# ``delta`` is the day's total decrement, at most ``T_d / (k + 1)`` for ``T_d``
-# topic occurrences.  Reporting ``c + delta`` gives a count in
-# ``[true, true + delta]``; ``k`` is sized from the per-day totals so that
-# ``delta <= error_share * N_d``.  Only ``k`` rows per day and task are
-# shuffled, whatever the vocabulary.
-
-import math
-
-import pandas as pd
-
-SUMMARY_SCHEMA = "day date, term string, c long, delta long"
-
-
-def _reduce(counts: pd.Series, k: int):
-    """Misra-Gries reduction of a term -> count series to at most k counters."""
-    if len(counts) <= k:
-        return counts, 0
-    thr = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts[counts > thr] - thr
-    return kept, thr
-
-
-def _partition_summaries(k: int):
-    def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for day, grp in pdf.groupby("day", sort=False):
-            kept, thr = _reduce(grp["term"].value_counts(), k)
-            out = pd.DataFrame({"day": day, "term": kept.index.astype(object), "c": kept.values.astype("int64"), "delta": 0})
-            marker = pd.DataFrame({"day": [day], "term": [None], "c": [0], "delta": [thr]})
-            yield pd.concat([out, marker], ignore_index=True)
-
-    return run
-
-
-def _merge_day(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        delta = int(pdf["delta"].sum())
-        terms = pdf[pdf["term"].notna()]
-        counts = terms.groupby("term")["c"].sum()
-        kept, thr = _reduce(counts, k)
-        day = pdf["day"].iloc[0]
-        return pd.DataFrame({"day": day, "term": kept.index.astype(object), "c": kept.values.astype("int64"),
-                             "delta": delta + thr})
-
-    return run
-
-
 def frequent_terms(topics: DataFrame, posts_per_day: DataFrame, error_share: float = 0.001) -> DataFrame:
-    """``day, term, count, n_posts, bound`` from per-day Misra-Gries summaries.
+    """``day, term, count, n_posts``: each day's frequent topic words with estimated counts.
 
-    ``topics`` has one row per (post, distinct topic): ``post_id, day, term``.
-    ``count`` over-estimates the true count by at most ``bound``, which is at
-    most ``error_share * n_posts``.  Terms absent from the result have a true
-    count of at most ``bound``.
+    ``topics`` has one row per (post, distinct topic): ``day, term``.  A count is at
+    least the true one and exceeds it by at most ``error_share * n_posts``.  Terms
+    that are absent have a true count of at most twice that error.  Raises
+    ``ValueError`` where so small an error needs more counters than Spark allows.
     """
-    from corpusflow.storage import ship_package
-
-    totals = topics.groupBy("day").agg(F.count(F.lit(1)).alias("t")).join(posts_per_day, "day")
-    ratio = totals.agg(F.max(F.col("t") / F.col("n_posts")).alias("r")).first()["r"] or 1.0
-    k = max(1, int(math.ceil(ratio / error_share)))
-    ship_package(topics.sparkSession)
-    partial = topics.select("day", "term").mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA)
-    # Each day group holds at most (tasks x k) summary rows, however many posts.
-    merged = partial.groupBy("day").applyInPandas(_merge_day(k), SUMMARY_SCHEMA)
-    return merged.join(posts_per_day, "day").select(
-        "day", "term", (F.col("c") + F.col("delta")).alias("count"), "n_posts", F.col("delta").alias("bound")
-    )
+    totals = topics.groupBy("day").agg(F.count("term").alias("t")).join(posts_per_day, "day")
+    topics_per_post = totals.agg(F.max(F.col("t") / F.col("n_posts"))).first()[0] or 1.0
+    counters = math.ceil(COUNTER_ERROR * topics_per_post / error_share)
+    if counters > MOST_COUNTERS:
+        raise ValueError(f"an error share of {error_share} needs {counters} counters a day; at most {MOST_COUNTERS} are possible")
+    leaders = topics.groupBy("day").agg(F.expr(f"approx_top_k(term, {counters}, {counters})").alias("top"))
+    return leaders.select("day", F.inline("top").alias("term", "count")).join(posts_per_day, "day")
 
 
 def approx_term_heavy_hitters(topics: DataFrame, posts_per_day: DataFrame, share: float = 0.005,
                               error_share: float = 0.001) -> DataFrame:
     """``term, date, count``: topic words used by at least ``share`` of a day's posts."""
     freq = frequent_terms(topics, posts_per_day, error_share)
-    return freq.filter(F.col("count") >= F.lit(share) * F.col("n_posts")).select(
-        "term", F.col("day").alias("date"), F.col("count").cast("long").alias("count")
-    )
+    return freq.filter(F.col("count") >= F.lit(share) * F.col("n_posts")).select("term", F.col("day").alias("date"), "count")
 
 
 def approx_daily_trends(topics: DataFrame, posts_per_day: DataFrame, k: int = 10,
                         error_share: float = 0.001) -> DataFrame:
     """``date, rank, term, count``: each day's ``k`` leading topic words."""
-    from pyspark.sql import Window
-
     freq = frequent_terms(topics, posts_per_day, error_share)
     w = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("term"))
     return freq.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        F.col("day").alias("date"), "rank", "term", F.col("count").cast("long").alias("count")
+        F.col("day").alias("date"), "rank", "term", "count"
     )

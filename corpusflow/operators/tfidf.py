@@ -16,38 +16,28 @@ from corpusflow.operators.stopwords import drop_stop_terms
 
 
 def term_frequencies(posts: DataFrame, stop: DataFrame) -> DataFrame:
-    """``post_id, term, tf``: occurrences of each non-stop term per post id."""
-    exploded = posts.select("post_id", F.explode(text_tokens("text")).alias("term"))
-    return (
-        drop_stop_terms(exploded, stop)
-        .groupBy("post_id", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    """``post_id, term, tf, posts``: occurrences of each non-stop term per post id.
+
+    ``posts`` is the number of rows with that id that hold the term; it exceeds one
+    only where rows share an id.
+    """
+    tokens = text_tokens("text")
+    each = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("posts")))
+    once = F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("posts")))
+    exploded = posts.select("post_id", F.inline(F.concat(each, once)))
+    return drop_stop_terms(exploded, stop).groupBy("post_id", "term").agg(F.sum("tf").alias("tf"), F.sum("posts").alias("posts"))
 
 
-def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None, unit_col: str | None = None) -> DataFrame:
+def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None) -> DataFrame:
     """``post_id, term, tf, df, tfidf`` for every term occurring in a post.
 
-    ``N`` is the number of rows of ``posts`` (posts without terms count too).
-    ``df`` counts the posts containing the term.  When several rows share a
-    ``post_id``, pass ``unit_col`` (a column unique per row): ``df`` then counts
-    rows and ``tf`` sums over the rows of the id.
+    ``N`` is the number of rows of ``posts`` (posts without terms count too), and
+    ``df`` the number of rows that hold the term.  Where several rows share a
+    ``post_id``, ``tf`` sums over them.
     """
     n = posts.count() if n_posts is None else n_posts
-    if unit_col is None:
-        tf = term_frequencies(posts, stop)
-        df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    else:
-        per_unit = term_frequencies(
-            posts.select(F.col(unit_col).alias("post_id"), "text"), stop
-        ).withColumnRenamed("post_id", unit_col)
-        df = per_unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-        ids = posts.select(unit_col, "post_id")
-        tf = (
-            per_unit.join(ids, unit_col)
-            .groupBy("post_id", "term")
-            .agg(F.sum("tf").cast("long").alias("tf"))
-        )
+    tf = term_frequencies(posts, stop)
+    df = tf.groupBy("term").agg(F.sum("posts").alias("df"))
     return tf.join(df, "term").select(
         "post_id",
         "term",

@@ -37,6 +37,22 @@ def test_heavy_hitters_within_bounds(spark):
         assert true >= 0.004 * n[key[1]]
 
 
+def test_summaries_stay_within_bounds_when_words_outnumber_counters(spark):
+    # 60,000 words used once against about 4,000 counters, so that counters are given up.
+    day = F.lit(dt.date(2012, 1, 6))
+    rare = spark.range(60_000).select(day.alias("day"), F.concat(F.lit("w"), "id").alias("term"))
+    hot = spark.range(3_000).select(day.alias("day"), F.lit("hot").alias("term"))
+    per_day = spark.range(1).select(day.alias("day"), F.lit(60_000).cast("long").alias("n_posts"))
+    [row] = sketches.approx_term_heavy_hitters(rare.union(hot).repartition(6), per_day, 0.005).collect()
+    assert row.term == "hot" and 3_000 <= row["count"] <= 3_060
+
+
+def test_summaries_run_without_python(spark):
+    topics, per_day = _topics(spark)
+    plan = sketches.approx_daily_trends(topics, per_day)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_trends_keep_the_leader(spark):
     topics, per_day = _topics(spark)
     rows = sketches.approx_daily_trends(topics, per_day, 3).filter("rank = 1").collect()

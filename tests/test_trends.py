@@ -78,6 +78,12 @@ def test_tfidf(spark):
     assert [t.term for t in top] == ["vis", "kat"]
 
 
+def test_tfidf_counts_rows_that_share_an_id_as_separate_posts(spark):
+    p = spark.createDataFrame([(1, "kat kat vis"), (1, "kat"), (2, "vis"), (3, None)], "post_id long, text string")
+    got = {(r.post_id, r.term): (r.tf, r.df) for r in tfidf.tf_idf(p, _stop(spark)).collect()}
+    assert got == {(1, "kat"): (3, 2), (1, "vis"): (1, 2), (2, "vis"): (1, 2)}
+
+
 def test_arrival_lag_and_quarantine(spark):
     from corpusflow.sources.tweets import rejected_posts
 
