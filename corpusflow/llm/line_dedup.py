@@ -63,6 +63,9 @@ def repeated_line_bitmaps(
         .where(F.col("n_docs") >= min_docs)
         .select("hash", "n_chars", "first_id")
     )
+    # Stored, so that adaptive execution sees two plain inputs: it then sends a small
+    # list to every task, and splits the partition of a very frequent line otherwise.
+    frequent = stored(frequent, "frequent-lines")
     later = found.join(frequent, ["hash", "n_chars"]).where(F.col("id") != F.col("first_id"))
     words = later.groupBy("id", F.expr(f"pos div {WORD_BITS}").cast("int").alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, pos % {WORD_BITS})")).alias("bits")
