@@ -8,7 +8,10 @@ where the article starts and dives where it ends.
 from __future__ import annotations
 
 import html
+import itertools
 import re
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +23,8 @@ from corpusflow.llm.common import ship_package
 WINDOW = 3
 #: A stretch of lines counts as a surge from this share of the page's fullest window.
 SURGE_SHARE = 0.2
+#: Text in article elements counts so many times where the main stretch is sought.
+ARTICLE_WEIGHT = 3
 
 #: Elements whose content is never article text.
 REMOVED = frozenset(
@@ -35,6 +40,8 @@ INLINE = frozenset(
 )
 #: Elements that hold the article on pages that mark it.
 ARTICLE = frozenset(["article", "main"])
+#: Elements that no attribute removes.
+WHOLE = frozenset(["html", "body"])
 #: Words in an element's class, id or role that mark it as something beside the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation "
@@ -50,25 +57,33 @@ HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tru
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something beside the article."""
-    if tag in REMOVED or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    if HIDDEN.search(attributes):
-        return True
+def aside_named(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's class, id or role has a word for something beside the article."""
     words = {w.lower() for m in MARKS.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
     if tag in ARTICLE or in_article:
         words -= {"header"}
     return bool(words & ASIDE_WORDS)
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's lines in order, each with whether it stands in an article element."""
+@dataclass(slots=True)
+class Block:
+    """An element and its lines, from ``first`` up to ``last``."""
+
+    tag: str
+    first: int
+    last: int = 0
+    removed: bool = False
+
+
+def page_lines(page: str) -> tuple[list[tuple[str, bool]], list[Block]]:
+    """The page's lines, each with whether it stands in an article element, and the page's blocks in order.
+
+    Elements that are never article text have no lines.
+    """
     lines: list[tuple[str, bool]] = []
+    blocks: list[Block] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool]] = []  # open elements; whether each began something beside the article
+    stack: list[tuple[str, Block | None, bool]] = []  # open elements; whether each marks the article
     opened: dict[str, int] = {}
     asides = articles = at = 0
 
@@ -80,12 +95,13 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 
     def close() -> None:
         nonlocal asides, articles
-        tag, aside = stack.pop()
+        tag, block, marks = stack.pop()
+        if block:
+            end_line()
+            block.last = len(lines)
+            asides -= block.removed
         opened[tag] -= 1
-        asides -= aside
-        articles -= tag in ARTICLE
-        if aside and not asides:
-            lines.extend([("", False)] * WINDOW)
+        articles -= marks
 
     while at < len(page):
         token = TOKEN.search(page, at)
@@ -114,46 +130,74 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 continue
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 close()
-            aside = is_aside(tag, token[3], articles > 0)
-            if aside and not asides:
+            removed = tag in REMOVED or tag == "header" and not articles or bool(token[3] and tag not in WHOLE and HIDDEN.search(token[3]))
+            removed = removed or bool(token[3]) and tag not in WHOLE and aside_named(tag, token[3], articles > 0)
+            block = None
+            if not asides and (removed or tag not in INLINE):
                 end_line()
-            stack.append((tag, aside))
+                block = Block(tag, len(lines), 0, removed)
+                blocks.append(block)
+                asides += removed
+            marks = tag in ARTICLE
+            stack.append((tag, block, marks))
             opened[tag] = opened.get(tag, 0) + 1
-            asides += aside
-            articles += tag in ARTICLE
+            articles += marks
     end_line()
-    return lines
+    while stack:
+        close()
+    return lines, blocks
+
+
+def _sums(sizes: Iterable[int]) -> list[int]:
+    return list(itertools.accumulate(sizes, initial=0))
 
 
 def main_text(page: str | None) -> str:
     """The page's article: its blocks in order, one per line.
 
-    Lines in an article element are preferred to others where the page has any.  Of
-    the stretches between a surge and the next dive (a whole empty window), those
-    that reach ``SURGE_SHARE`` of the fullest window stay, whole.
+    The text per window surges where a stretch starts and dives to nothing where it
+    ends.  The stretch with the most text is the main one, where text in article
+    elements counts ``ARTICLE_WEIGHT`` times.  These lines stay:
+
+    * all in article elements, if the main stretch stands in one;
+    * other stretches that reach ``SURGE_SHARE`` of the fullest window, but no article
+      element beside a main stretch that stands in none.
     """
-    lines = page_lines(page or "")
-    if any(text and inside for text, inside in lines):
-        return "\n".join(text for text, inside in lines if text and inside)
-    sizes = [len(text) for text, _ in lines]
-    total = [0]
-    for size in sizes:
-        total.append(total[-1] + size)
-    windows = [total[min(i + WINDOW, len(sizes))] - total[i] for i in range(len(sizes))]
-    least = SURGE_SHARE * max(windows, default=0)
-    kept: list[str] = []
+    lines, blocks = page_lines(page or "")
+    rows: list[int] = []  # numbers of lines, -1 for an empty one
+    start = 0
+    for block in (b for b in blocks if b.removed):
+        rows += [*range(start, block.first), *[-1] * WINDOW]
+        start = block.last
+    rows += range(start, len(lines))
+    spaced: list[int] = []
+    for i in rows:  # the edge of an article element ends a stretch, too
+        if spaced and i >= 0 <= spaced[-1] and lines[i][1] != lines[spaced[-1]][1]:
+            spaced += [-1] * WINDOW
+        spaced.append(i)
+
+    total = _sums(len(lines[i][0]) if i >= 0 else 0 for i in spaced)
+    windows = [total[min(i + WINDOW, len(spaced))] - total[i] for i in range(len(spaced))]
+    stretches: list[tuple[int, int]] = []
     start = 0
-    while start < len(lines):
-        if not sizes[start]:
+    while start < len(spaced):
+        if spaced[start] < 0:
             start += 1
             continue
         dive = start
-        while dive < len(lines) and windows[dive]:
+        while dive < len(spaced) and windows[dive]:
             dive += 1
-        if max(windows[start:dive]) >= least:
-            kept.extend(text for text, _ in lines[start:dive] if text)
+        stretches.append((start, dive))
         start = dive
-    return "\n".join(kept)
+    if not stretches:
+        return ""
+    in_article = lambda stretch: lines[spaced[stretch[0]]][1]
+    main = max(stretches, key=lambda s: (total[s[1]] - total[s[0]]) * (ARTICLE_WEIGHT if in_article(s) else 1))
+    marked, least = in_article(main), SURGE_SHARE * max(windows)
+    kept = {i for s in stretches if max(windows[s[0] : s[1]]) >= least and in_article(s) <= marked for i in spaced[s[0] : s[1]]}
+    if marked:
+        kept.update(i for i in rows if i >= 0 and lines[i][1])
+    return "\n".join(lines[i][0] for i in rows if i >= 0 and i in kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -168,6 +168,15 @@ def test_main_text():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+LONG = "Long text of the story. " * 12
+
+
+def test_main_text_is_sought_outside_article_elements_too():
+    story = [f"{i} {LONG}".strip() for i in range(4)]
+    page = "<div>" + "".join(f"<p>{s}</p>" for s in story) + "</div><article class=card>Another story</article>"
+    assert main_text(page) == "\n".join(story)
+
+
 def test_extract_main_text_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é</p>", 9), (2, None, None, 9)], "page_id long, url string, html string, n_chars long")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "é", 1), (2, None, "", 0)]
