@@ -25,6 +25,8 @@ WINDOW = 3
 SURGE_SHARE = 0.2
 #: Text in article elements counts so many times where the main stretch is sought.
 ARTICLE_WEIGHT = 3
+#: The article's container holds at least this share of the main stretch.
+CONTAINER_SHARE = 0.9
 
 #: Elements whose content is never article text.
 REMOVED = frozenset(
@@ -152,6 +154,13 @@ def _sums(sizes: Iterable[int]) -> list[int]:
     return list(itertools.accumulate(sizes, initial=0))
 
 
+def article_container(blocks: list[Block], total: list[int], first: int, last: int) -> tuple[int, int]:
+    """The lines of the smallest block that holds nearly all text of a stretch; all lines without such a block."""
+    least = CONTAINER_SHARE * (total[last] - total[first])
+    holding = [(b.first, b.last) for b in blocks if total[min(b.last, last)] - total[min(max(b.first, first), last)] >= least and b.last > first]
+    return min(holding, key=lambda b: b[1] - b[0], default=(0, len(total) - 1))
+
+
 def main_text(page: str | None) -> str:
     """The page's article: its blocks in order, one per line.
 
@@ -159,7 +168,9 @@ def main_text(page: str | None) -> str:
     ends.  The stretch with the most text is the main one, where text in article
     elements counts ``ARTICLE_WEIGHT`` times.  These lines stay:
 
-    * all in article elements, if the main stretch stands in one;
+    * all in the container of the main stretch: the page's article elements if it
+      stands in one, else the smallest block around it;
+    * the last headline before a container without one;
     * other stretches that reach ``SURGE_SHARE`` of the fullest window, but no article
       element beside a main stretch that stands in none.
     """
@@ -197,6 +208,13 @@ def main_text(page: str | None) -> str:
     kept = {i for s in stretches if max(windows[s[0] : s[1]]) >= least and in_article(s) <= marked for i in spaced[s[0] : s[1]]}
     if marked:
         kept.update(i for i in rows if i >= 0 and lines[i][1])
+    else:
+        numbers = [i for i in spaced[main[0] : main[1]] if i >= 0]
+        first, last = article_container(blocks, _sums(len(text) for text, _ in lines), numbers[0], numbers[-1] + 1)
+        kept.update(range(first, last))
+    headlines = [b for b in blocks if b.tag == "h1" and b.first < b.last and b.first <= spaced[main[0]]]
+    if headlines and not any(b.tag == "h1" and b.first in kept for b in blocks):
+        kept.update(range(headlines[-1].first, headlines[-1].last))
     return "\n".join(lines[i][0] for i in rows if i >= 0 and i in kept)
 
 

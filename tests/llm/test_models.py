@@ -177,6 +177,13 @@ def test_main_text_is_sought_outside_article_elements_too():
     assert main_text(page) == "\n".join(story)
 
 
+def test_main_text_keeps_short_parts_around_removed_elements():
+    parts = f"<h1>Head</h1><figure>x</figure><p>{LONG}</p><p>{LONG}</p><form>Search</form><p>Short end.</p>"
+    kept = "\n".join(["Head", LONG.strip(), LONG.strip(), "Short end."])
+    assert main_text(f"<div>{parts}</div><form>Search</form><p>Terms") == kept
+    assert main_text(f"<div><h1>Head</h1></div><figure>x</figure><div><p>{LONG}</div>") == "Head\n" + LONG.strip()
+
+
 def test_extract_main_text_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é</p>", 9), (2, None, None, 9)], "page_id long, url string, html string, n_chars long")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "é", 1), (2, None, "", 0)]
