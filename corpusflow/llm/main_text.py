@@ -43,7 +43,7 @@ INLINE = frozenset(
 #: Elements that hold the article on pages that mark it.
 ARTICLE = frozenset(["article", "main"])
 #: Elements that no attribute removes.
-WHOLE = frozenset(["html", "body"])
+WHOLE = frozenset(["html", "body", "main"])
 #: Words in an element's class, id or role that mark it as something beside the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation "
@@ -51,6 +51,10 @@ ASIDE_WORDS = frozenset(
     "cookies consent notice notices popup modal newsletter subscribe subscription signup login comment comments disqus "
     "respond replies share sharing social related recommended toolbar widget pagination pager skip search".split()
 )
+#: Names of elements that can be longer than the article, so that their size says nothing.
+LENGTHY = frozenset("ad ads advert advertisement sponsored cookie cookies comment comments disqus respond replies".split())
+#: A name that starts with one of these tells of the page's layout, as in ``has-sidebar``.
+STATES = frozenset("has no not with without".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
@@ -59,12 +63,19 @@ HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tru
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def aside_named(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's class, id or role has a word for something beside the article."""
-    words = {w.lower() for m in MARKS.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
+def aside_names(tag: str, attributes: str, in_article: bool) -> tuple[frozenset[str], bool]:
+    """The words for something beside the article in an element's class, id and role, and whether one is wholly in ``LENGTHY``."""
+    words: set[str] = set()
+    names: set[str] = set()
+    for m in MARKS.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            found = [w.lower() for w in WORD.findall(name)]
+            if found and found[0] not in STATES:
+                words.update(found)
+                names.add(name.lower())
     if tag in ARTICLE or in_article:
-        words -= {"header"}
-    return bool(words & ASIDE_WORDS)
+        words.discard("header")
+    return ASIDE_WORDS & words, bool(names & LENGTHY)
 
 
 @dataclass(slots=True)
@@ -75,12 +86,15 @@ class Block:
     first: int
     last: int = 0
     removed: bool = False
+    named: frozenset[str] = frozenset()
+    lengthy: bool = False
 
 
 def page_lines(page: str) -> tuple[list[tuple[str, bool]], list[Block]]:
     """The page's lines, each with whether it stands in an article element, and the page's blocks in order.
 
-    Elements that are never article text have no lines.
+    Elements that are never article text have no lines; those that only have a
+    name of something beside the article keep theirs.
     """
     lines: list[tuple[str, bool]] = []
     blocks: list[Block] = []
@@ -133,14 +147,14 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], list[Block]]:
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 close()
             removed = tag in REMOVED or tag == "header" and not articles or bool(token[3] and tag not in WHOLE and HIDDEN.search(token[3]))
-            removed = removed or bool(token[3]) and tag not in WHOLE and aside_named(tag, token[3], articles > 0)
+            named, lengthy = aside_names(tag, token[3], articles > 0) if token[3] and tag not in WHOLE else (frozenset(), False)
             block = None
-            if not asides and (removed or tag not in INLINE):
+            if not asides and (removed or named or tag not in INLINE):
                 end_line()
-                block = Block(tag, len(lines), 0, removed)
+                block = Block(tag, len(lines), 0, removed, named, lengthy)
                 blocks.append(block)
                 asides += removed
-            marks = tag in ARTICLE
+            marks = tag in ARTICLE and not named
             stack.append((tag, block, marks))
             opened[tag] = opened.get(tag, 0) + 1
             articles += marks
@@ -154,6 +168,30 @@ def _sums(sizes: Iterable[int]) -> list[int]:
     return list(itertools.accumulate(sizes, initial=0))
 
 
+def beside_article(lines: list[tuple[str, bool]], blocks: list[Block]) -> list[Block]:
+    """The outermost blocks that go, in order.
+
+    A name alone does not remove blocks that hold most of the page's text or most of
+    the text in article elements: they then wrap the article, or its parts.
+    """
+    weights = _sums(len(text) * (ARTICLE_WEIGHT if inside else 1) for text, inside in lines)
+    marked = _sums(len(text) * inside for text, inside in lines)
+    held: dict[frozenset[str], int] = {}  # weight by name, nested blocks counted once
+    ends: dict[frozenset[str], int] = {}
+    for block in blocks:
+        if block.named and not block.lengthy and block.first >= ends.get(block.named, 0):
+            held[block.named] = held.get(block.named, 0) + weights[block.last] - weights[block.first]
+            ends[block.named] = block.last
+    gone: list[Block] = []
+    for block in blocks:
+        if gone and block.first < gone[-1].last or not (block.removed or block.named):
+            continue
+        most = not block.lengthy and 2 * held.get(block.named, 0) > weights[-1]
+        if block.removed or not (most or 2 * (marked[block.last] - marked[block.first]) > marked[-1]):
+            gone.append(block)
+    return gone
+
+
 def article_container(blocks: list[Block], total: list[int], first: int, last: int) -> tuple[int, int]:
     """The lines of the smallest block that holds nearly all text of a stretch; all lines without such a block."""
     least = CONTAINER_SHARE * (total[last] - total[first])
@@ -177,7 +215,7 @@ def main_text(page: str | None) -> str:
     lines, blocks = page_lines(page or "")
     rows: list[int] = []  # numbers of lines, -1 for an empty one
     start = 0
-    for block in (b for b in blocks if b.removed):
+    for block in beside_article(lines, blocks):
         rows += [*range(start, block.first), *[-1] * WINDOW]
         start = block.last
     rows += range(start, len(lines))

@@ -184,6 +184,15 @@ def test_main_text_keeps_short_parts_around_removed_elements():
     assert main_text(f"<div><h1>Head</h1></div><figure>x</figure><div><p>{LONG}</div>") == "Head\n" + LONG.strip()
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "main class='no-sidebar'", "div class=elementor-widget", "div id=page-header"])
+def test_main_text_keeps_wrappers_named_after_the_layout(wrapper):
+    end = wrapper.split()[0]
+    side = "<div class=sidebar>Side</div>"
+    assert main_text(f"<{wrapper}><p>{LONG}</p></{end}>{side}") == LONG.strip()
+    assert main_text(f"<{wrapper}><article>Short.</article></{end}>{side}<div id=comments>{LONG}</div>") == "Short."
+    assert main_text(f"<{wrapper}><p>{LONG}</p></{end}><{wrapper}><p>{LONG}</p></{end}>{side}") == f"{LONG.strip()}\n{LONG.strip()}"
+
+
 def test_extract_main_text_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é</p>", 9), (2, None, None, 9)], "page_id long, url string, html string, n_chars long")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "é", 1), (2, None, "", 0)]
