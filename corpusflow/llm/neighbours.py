@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import lru_cache
 from math import erf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,19 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), -1)
 
 
+@lru_cache(maxsize=16)
+def _tables(size: int, tables: int, functions: int, width: float) -> list[StableHash]:
+    return [StableHash(size, seed, functions, width) for seed in range(tables)]
+
+
+def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each batch by the length of their vectors."""
+    for batch in batches:
+        sizes = np.asarray(pc.list_value_length(batch["vector"]))
+        for size in np.unique(sizes):
+            yield int(size), batch.filter(pa.array(sizes == size))
+
+
 def best_matches(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
     """(query id, id, score) of each query's ``k`` best, ties to smaller ids."""
     rough = queries @ vectors.T
@@ -105,31 +120,34 @@ def nearest_neighbours(
     inner product.  Large buckets are dealt into chunks, each compared in full.
 
     Vectors that are null, all zero or hold null or non-finite components take no
-    part, nor do those whose length differs from the longest.  A query whose id is
+    part.  Vectors of different lengths have no inner product, so each length is
+    searched on its own.  A query whose id is
     repeated is answered once.  Without vectors or queries there are no rows.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     base = usable_vectors(vectors, id_col, vector_col)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    size, largest = base.agg(F.max(F.size("vector")), F.max(norm)).first()
-    size, largest = size or 1, largest or 1.0
-    base = base.where(F.size("vector") == size)
-    asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == size).dropDuplicates(["id"])
-    hashes = [StableHash(size, seed, functions, width) for seed in range(tables)]
+    sizes = base.groupBy(F.size("vector").alias("size")).agg(F.max(norm).alias("largest")).collect()
+    largest = {r["size"]: r["largest"] for r in sizes}
+    asked = usable_vectors(queries, id_col, vector_col).dropDuplicates(["id"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for size, batch in _by_size(batches):
             matrix = _matrix(batch["vector"])
-            for table, h in enumerate(hashes):
-                buckets = h.bucket(matrix, largest) * tables + table
-                yield pa.RecordBatch.from_arrays([pa.array(buckets), batch["id"], batch["vector"]], ["bucket", "id", "vector"])
+            for table, h in enumerate(_tables(size, tables, functions, width)):
+                buckets = h.bucket(matrix, largest[size]) * tables + table
+                columns = [pa.array([size] * len(batch), pa.int32()), pa.array(buckets), batch["id"], batch["vector"]]
+                yield pa.RecordBatch.from_arrays(columns, ["size", "bucket", "id", "vector"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = _matrix(batch["vector"])
-            visits = [np.concatenate([h.probes(q, success, near) * tables + t for t, h in enumerate(hashes)]) for q in matrix]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], pa.array(visits, pa.list_(pa.int64()))], ["id", "vector", "buckets"])
+        for size, batch in _by_size(batches):
+            if size not in largest:
+                continue
+            hashes = _tables(size, tables, functions, width)
+            visits = [np.concatenate([h.probes(q, success, near) * tables + t for t, h in enumerate(hashes)]) for q in _matrix(batch["vector"])]
+            columns = [pa.array([size] * len(batch), pa.int32()), batch["id"], batch["vector"], pa.array(visits, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["size", "id", "vector", "buckets"])
 
     def compare(key: tuple, asked: pa.Table, found: pa.Table) -> pa.Table:
         rows = []
@@ -138,19 +156,19 @@ def nearest_neighbours(
         columns = list(zip(*rows)) or [[], [], []]
         return pa.table([pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
 
-    placed = stored(base.mapInArrow(place, "bucket long, id long, vector array<double>"), "hashed-vectors")
-    # No more rows than a table has cells, whatever the number of vectors.
-    chunks = F.broadcast(placed.groupBy("bucket").agg(F.ceil(F.count("id") / CHUNK).cast("int").alias("chunks")))
+    placed = stored(base.mapInArrow(place, "size int, bucket long, id long, vector array<double>"), "hashed-vectors")
+    # No more rows for a length than its tables have cells, whatever the number of vectors.
+    chunks = F.broadcast(placed.groupBy("size", "bucket").agg(F.ceil(F.count("id") / CHUNK).cast("int").alias("chunks")))
     asked_in = (
-        asked.mapInArrow(probe, "id long, vector array<double>, buckets array<long>")
-        .select("id", "vector", F.explode("buckets").alias("bucket"))
-        .join(chunks, "bucket")
-        .select("id", "vector", "bucket", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+        asked.mapInArrow(probe, "size int, id long, vector array<double>, buckets array<long>")
+        .select("size", "id", "vector", F.explode("buckets").alias("bucket"))
+        .join(chunks, ["size", "bucket"])
+        .select("size", "id", "vector", "bucket", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     )
-    found_in = placed.join(chunks, "bucket").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+    found_in = placed.join(chunks, ["size", "bucket"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
     matches = (
-        asked_in.groupBy("bucket", "chunk")
-        .cogroup(found_in.groupBy("bucket", "chunk"))
+        asked_in.groupBy("size", "bucket", "chunk")
+        .cogroup(found_in.groupBy("size", "bucket", "chunk"))
         .applyInArrow(compare, "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

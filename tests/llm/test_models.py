@@ -122,6 +122,14 @@ def test_neighbours_reach_the_nearest_and_skip_unusable_vectors(spark):
     assert nearest_neighbours(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_neighbours_of_each_length_are_found(spark):
+    x = np.random.default_rng(1).normal(size=(40, 8)).tolist()
+    rows = spark.createDataFrame([*enumerate(x), (100, [1.0] * 9), (101, [1.0] * 9), (102, [2.0])], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, rows, k=5, success=1.0).collect()
+    assert {r.query_id for r in found} == {*range(40), 100, 101}
+    assert [(r.vec_id, r.score) for r in found if r.query_id == 100] == [(101, 9.0)]
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(4).uniform(-1, 1, (4000, 3)).astype(np.float32)
     y = ((x[:, 0] > 0) ^ (x[:, 1] > 0)).astype(float)
