@@ -48,8 +48,12 @@ class StableHash:
         values = np.floor((np.column_stack([scaled, rest]) @ self.a + self.b) / self.width)
         return (np.clip(values, -self.reach, self.reach) + self.reach).astype(np.int64) @ self.base
 
-    def probes(self, query: np.ndarray, success: float, near: float) -> np.ndarray:
-        """Buckets in the order of the chance that a near vector lies there, up to ``success`` in all."""
+    def probes(self, query: np.ndarray, success: float, near: float, held: np.ndarray, least: int) -> np.ndarray:
+        """Buckets in the order of the chance that a near vector lies there, up to ``success`` in all.
+
+        ``held`` has the number of vectors in each bucket; further buckets follow until
+        they hold ``least`` vectors, or all.
+        """
         middle = near * (query / np.linalg.norm(query)) @ self.a[:-1]
         spread = np.sqrt(2 * (1 - near**2))
         edges = np.arange(-self.reach, self.reach + 2)[:, None] * self.width - self.b
@@ -58,7 +62,8 @@ class StableHash:
         chances = np.diff(below, axis=0)
         total = np.prod([chances[self.cells[:, i] + self.reach, i] for i in range(self.cells.shape[1])], axis=0)
         order = np.argsort(-total, kind="stable")
-        return order[: np.searchsorted(np.cumsum(total[order]), success) + 1]
+        enough = np.searchsorted(np.cumsum(total[order]), success), np.searchsorted(np.cumsum(held[order]), least)
+        return order[: max(enough) + 1]
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -116,8 +121,9 @@ def nearest_neighbours(
 
     Each table hashes all vectors into buckets.  A query visits the buckets where a
     vector of similarity ``near`` most likely lies, until it has found it with the
-    chance ``success``; the candidates of all tables are then ranked by their exact
-    inner product.  Large buckets are dealt into chunks, each compared in full.
+    chance ``success`` and has seen more than ``k`` vectors; the candidates of all
+    tables are then ranked by their exact inner product.  Large buckets are dealt into
+    chunks, each compared in full.
 
     Vectors that are null, all zero or hold null or non-finite components take no
     part.  Vectors of different lengths have no inner product, so each length is
@@ -140,15 +146,6 @@ def nearest_neighbours(
                 columns = [pa.array([size] * len(batch), pa.int32()), pa.array(buckets), batch["id"], batch["vector"]]
                 yield pa.RecordBatch.from_arrays(columns, ["size", "bucket", "id", "vector"])
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for size, batch in _by_size(batches):
-            if size not in largest:
-                continue
-            hashes = _tables(size, tables, functions, width)
-            visits = [np.concatenate([h.probes(q, success, near) * tables + t for t, h in enumerate(hashes)]) for q in _matrix(batch["vector"])]
-            columns = [pa.array([size] * len(batch), pa.int32()), batch["id"], batch["vector"], pa.array(visits, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["size", "id", "vector", "buckets"])
-
     def compare(key: tuple, asked: pa.Table, found: pa.Table) -> pa.Table:
         rows = []
         if asked.num_rows and found.num_rows:
@@ -158,7 +155,27 @@ def nearest_neighbours(
 
     placed = stored(base.mapInArrow(place, "size int, bucket long, id long, vector array<double>"), "hashed-vectors")
     # No more rows for a length than its tables have cells, whatever the number of vectors.
-    chunks = F.broadcast(placed.groupBy("size", "bucket").agg(F.ceil(F.count("id") / CHUNK).cast("int").alias("chunks")))
+    counts = placed.groupBy("size", "bucket").agg(F.count("id").alias("n"), F.count_distinct("id").alias("ids")).collect()
+    held: dict[int, dict[int, int]] = {}
+    for r in counts:
+        held.setdefault(r["size"], {})[r["bucket"]] = r["ids"]
+    chunk_rows = [(r["size"], r["bucket"], -(-r["n"] // CHUNK)) for r in counts]
+    chunks = F.broadcast(spark.createDataFrame(chunk_rows, "size int, bucket long, chunks int"))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, batch in _by_size(batches):
+            if size not in largest:
+                continue
+            hashes = _tables(size, tables, functions, width)
+            full = np.zeros(len(hashes[0].cells) * tables, np.int64)
+            full[list(held[size])] = list(held[size].values())
+            visits = [
+                np.concatenate([h.probes(q, success, near, full[t::tables], k + 1) * tables + t for t, h in enumerate(hashes)])
+                for q in _matrix(batch["vector"])
+            ]
+            columns = [pa.array([size] * len(batch), pa.int32()), batch["id"], batch["vector"], pa.array(visits, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["size", "id", "vector", "buckets"])
+
     asked_in = (
         asked.mapInArrow(probe, "size int, id long, vector array<double>, buckets array<long>")
         .select("size", "id", "vector", F.explode("buckets").alias("bucket"))

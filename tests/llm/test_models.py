@@ -130,6 +130,13 @@ def test_neighbours_of_each_length_are_found(spark):
     assert [(r.vec_id, r.score) for r in found if r.query_id == 100] == [(101, 9.0)]
 
 
+def test_neighbours_are_all_found_in_a_small_table(spark):
+    x = np.random.default_rng(2).normal(size=(21, 8)).tolist()
+    rows = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")
+    assert nearest_neighbours(rows, rows, k=20, success=0.1).count() == 21 * 20
+    assert nearest_neighbours(rows, rows, k=30).count() == 21 * 20
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(4).uniform(-1, 1, (4000, 3)).astype(np.float32)
     y = ((x[:, 0] > 0) ^ (x[:, 1] > 0)).astype(float)
