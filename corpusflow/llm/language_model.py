@@ -7,6 +7,7 @@ averaged, block by block, after each round.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from corpusflow.llm.common import ship_package, stored, whole_text
 from corpusflow.llm.gated_network import Shape, Trainer, fresh_weights, score_documents
 
-#: Words that the network lists, their number per class, and classes for all other words.
-LISTED, IN_CLASS, TAILS, HIDDEN = 1024, 32, 32, 16
+#: The network lists so many words at least, and so many times the square root of the distinct training words.
+LEAST_LISTED, LISTED_PER_ROOT = 1024, 16
+#: Classes for all other words, and the size of the network's state.
+TAILS, HIDDEN = 32, 16
 #: Words whose counts every task holds (a few MB); others find their counts in a join.
 LEXICON = 200_000
 #: One document in so many trains the network in each round; the last round takes all.
@@ -30,6 +33,11 @@ LEAST_STEPS = 60
 TOKENS_AT_ONCE, BLOCK = 4_000_000, 4096
 
 
+def listed_words(distinct: int) -> int:
+    """How many words the network lists: more in a larger corpus, yet few enough for every task's memory."""
+    return max(LEAST_LISTED, LISTED_PER_ROOT * math.isqrt(distinct))
+
+
 def _words(texts: pa.Array) -> pa.Array:
     """Each text's words, with A-Z in lower case."""
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.large_string()))))
@@ -129,18 +137,19 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     train_tokens, distinct = n_words + n_docs, n_distinct + (n_docs > 0)
 
-    top = counts.orderBy(F.col("n").desc(), "word").limit(LEXICON).toArrow()
+    listed = listed_words(n_distinct)
+    top = counts.orderBy(F.col("n").desc(), "word").limit(max(LEXICON, listed)).toArrow()
     lexicon, seen = top["word"].combine_chunks().cast(pa.large_string()), top["n"].to_numpy().astype(np.float64)
     tails = _tails(lexicon)
     by_tail = {r["tail"]: r for r in counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("word").alias("words")).collect()}
     tail_n = np.array([by_tail[t]["n"] if t in by_tail else 0 for t in range(TAILS)], np.float64)
     tail_words = np.array([by_tail[t]["words"] if t in by_tail else 0 for t in range(TAILS)], np.float64)
-    tail_n -= np.bincount(tails[:LISTED], seen[:LISTED], TAILS)
-    tail_words -= np.bincount(tails[:LISTED], minlength=TAILS)
+    tail_n -= np.bincount(tails[:listed], seen[:listed], TAILS)
+    tail_words -= np.bincount(tails[:listed], minlength=TAILS)
     tail_rest = np.log10(tail_n + tail_words + 1)
     known = np.log10(seen + 1)
     end_known = float(np.log10(n_docs + 1))
-    numbers = np.where(np.arange(len(lexicon)) < LISTED, np.arange(len(lexicon)) + 1, 1 + LISTED + tails)
+    numbers = np.where(np.arange(len(lexicon)) < listed, np.arange(len(lexicon)) + 1, 1 + listed + tails)
     shared = spark.sparkContext.broadcast((lexicon, known, numbers))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +163,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
             rare = np.flatnonzero(at < 0)
             token = numbers[at] if len(lexicon) else np.zeros(len(at), np.int64)
             rare_tails = _tails(distinct.take(pa.array(rare)))
-            token[rare] = 1 + LISTED + rare_tails
+            token[rare] = 1 + listed + rare_tails
             value = np.where(at >= 0, known[at], 0.0) if len(lexicon) else np.zeros(len(at))
             blank = set(rare[rare_tails < 0].tolist())
             index = np.asarray(flat.indices).astype(np.int64)
@@ -164,14 +173,14 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
                 if b - a == 1 and int(mine[0]) in blank:
                     mine = mine[:0]
                 tokens, is_rare = token[mine], at[mine] < 0
-                outside = tokens > LISTED
+                outside = tokens > listed
                 found, times = np.unique(mine[is_rare], return_counts=True)
                 out.append((
                     np.append(tokens, 0).astype(np.int32).tobytes(),
                     len(mine) + 1,
                     len(mine) - int(is_rare.sum()) + (n_docs > 0),
                     float(value[mine].sum()) + end_known,
-                    float((value[mine][outside] - tail_rest[tokens[outside] - 1 - LISTED]).sum()),
+                    float((value[mine][outside] - tail_rest[tokens[outside] - 1 - listed]).sum()),
                     found,
                     times,
                 ))
@@ -193,11 +202,11 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     )
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "document-tokens")
 
-    shape = Shape(HIDDEN, IN_CLASS, LISTED, TAILS)
+    shape = Shape(HIDDEN, math.isqrt(listed), listed, TAILS)
     start = np.zeros(shape.tokens)
     start[0] = n_docs
-    start[1 : 1 + min(LISTED, len(seen))] = seen[:LISTED]
-    start[1 + LISTED :] = tail_n
+    start[1 : 1 + min(listed, len(seen))] = seen[:listed]
+    start[1 + listed :] = tail_n
     weights = fresh_weights(shape, start)
     for share in ROUNDS:
         chosen = encoded.where(~F.col("held_out") & (F.pmod(F.xxhash64("id", F.lit(share)), F.lit(share)) == 0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm import gated_network as net
 from corpusflow.llm.common import crc_share
-from corpusflow.llm.language_model import language_model_scores
+from corpusflow.llm.language_model import language_model_scores, listed_words
 from corpusflow.llm.main_text import extract_main_text, main_text
 from corpusflow.llm.neighbours import nearest_neighbours
 from corpusflow.llm.packing import SourceQueue, fill_windows, pack_documents
@@ -55,6 +55,10 @@ def test_network_chances_sum_to_one_and_windows_carry_the_state(monkeypatch):
     assert net.score_documents(shape, flat, tokens, np.array([70, 71, 100])) == pytest.approx(whole, rel=1e-4)
 
 
+def test_network_lists_more_words_in_a_larger_corpus():
+    assert 1024 == listed_words(0) < listed_words(10**5) < listed_words(10**6) < listed_words(10**9) < 10**6
+
+
 def test_likelihood_counts(docs, no_docs, texts):
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "")) for t in texts]
     words = [[re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in x] + ["\n"] for x in words]
