@@ -16,7 +16,7 @@ import numpy as np
 #: Steps through which errors flow back; the state itself carries on.
 STEPS = 32
 LANES_TRAINING, LANES_SCORING = 256, 512
-#: Tokens that training reads in one go; scoring reads documents of any length whole.
+#: Training reads documents up to this length whole, and longer ones up to a lane's mean; scoring reads all whole.
 LONGEST_TRAINING = 1024
 RATE = 0.015
 
@@ -239,6 +239,17 @@ def gradients(shape: Shape, w: dict[str, np.ndarray], inputs: np.ndarray, fresh:
     return flat, states[-1]
 
 
+def training_parts(tokens: np.ndarray, ends: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of the parts, where only documents over ``limit`` are cut, and the token before each part (0 for a new document)."""
+    starts = np.concatenate([[0], ends[:-1]])
+    long = np.flatnonzero(ends - starts > limit)
+    cuts = np.concatenate([np.arange(starts[i] + limit, ends[i], limit) for i in long]) if len(long) else np.zeros(0, np.int64)
+    before = np.zeros(len(ends) + len(cuts), tokens.dtype)
+    parts = np.union1d(ends, cuts).astype(np.int64)
+    before[np.searchsorted(parts, cuts) + 1] = tokens[cuts - 1]
+    return parts, before
+
+
 class Trainer:
     """Adam over the windows of all documents that it is given."""
 
@@ -247,10 +258,11 @@ class Trainer:
         self.mean, self.square, self.steps = np.zeros_like(flat), np.zeros_like(flat), 0
 
     def learn(self, tokens: np.ndarray, ends: np.ndarray) -> None:
-        """One pass.  Long documents are cut, so that all lanes stay busy to the end."""
-        ends = np.union1d(ends, np.arange(LONGEST_TRAINING, len(tokens), LONGEST_TRAINING))
+        """One pass.  Documents longer than a mean lane are cut, so that all lanes stay busy to the end."""
+        ends, before = training_parts(tokens, ends, max(LONGEST_TRAINING, len(tokens) // LANES_TRAINING))
         targets, docs, fresh = _grid(tokens, ends, LANES_TRAINING)
         inputs = _inputs(targets, fresh)
+        inputs[fresh] = before[docs[fresh]]
         state = np.zeros((targets.shape[1], self.shape.hidden), np.float32)
         for at in range(0, len(targets), STEPS):
             live = int((docs[at] >= 0).sum())

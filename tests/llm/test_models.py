@@ -55,6 +55,12 @@ def test_network_chances_sum_to_one_and_windows_carry_the_state(monkeypatch):
     assert net.score_documents(shape, flat, tokens, np.array([70, 71, 100])) == pytest.approx(whole, rel=1e-4)
 
 
+def test_training_cuts_only_long_documents():
+    parts, before = net.training_parts(np.arange(1, 31), np.array([4, 15, 20, 30]), 5)
+    assert parts.tolist() == [4, 9, 14, 15, 20, 25, 30]
+    assert before.tolist() == [0, 0, 9, 14, 0, 0, 25]
+
+
 def test_network_lists_more_words_in_a_larger_corpus():
     assert 1024 == listed_words(0) < listed_words(10**5) < listed_words(10**6) < listed_words(10**9) < 10**6
 
