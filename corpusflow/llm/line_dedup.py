@@ -46,17 +46,15 @@ def repeated_line_bitmaps(
     ``pos / 64`` is set where line ``pos`` goes.  Words without a dropped line are
     left out, and so are documents that keep all their lines.
 
-    Hashes are range-partitioned and sorted by hash, document (largest first) and
-    position, so one streaming pass meets the first occurrence of a line before the
-    later ones.  A line that a large share of all documents holds spans several
-    ranges; each range hands on one summary row for it.
+    Hashes are range-partitioned by hash and document, and counted per document.  The
+    document that keeps a line is the largest id among those counted, so no order
+    within a range is needed.  A line that a large share of all documents holds spans
+    several ranges; each range hands on one summary row for it.
     """
     spark = docs.sparkSession
     found = stored(line_occurrences(docs, id_col, text_col, min_chars), "line-hashes")
-    ordered = found.repartitionByRange(
-        shuffle_partitions(spark), F.col("hash"), F.col("n_chars"), F.col("id").desc()
-    ).sortWithinPartitions("hash", "n_chars", F.col("id").desc(), "pos")
-    per_doc = ordered.groupBy("hash", "n_chars", "id").agg(F.count("pos").alias("n"))
+    ranges = found.repartitionByRange(shuffle_partitions(spark), F.col("hash"), F.col("n_chars"), F.col("id").desc())
+    per_doc = ranges.groupBy("hash", "n_chars", "id").agg(F.count("pos").alias("n"))
     frequent = (
         per_doc.groupBy("hash", "n_chars")
         .agg(F.count("id").alias("n_docs"), F.max("id").alias("first_id"))
