@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import exact_dedup, language_model, line_dedup, main_text, near_dedup, neighbours
-from corpusflow.llm import packing, piece_sampling, quality, repeated_passages
+from corpusflow.llm import exact_dedup, importance, language_model, line_dedup, main_text, near_dedup, neighbours
+from corpusflow.llm import packing, phrase_index, piece_sampling, quality, repeated_passages
 from corpusflow.llm.common import crc_share
 from corpusflow.storage import read_table
 
@@ -78,3 +78,15 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the article text of every web page."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find documents that repeat ten words in a row of a benchmark item."""
+    found = phrase_index.contamination(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+    items = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like the benchmark's."""
+    return importance.resample_by_importance(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), max_words=1)
