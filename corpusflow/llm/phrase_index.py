@@ -23,7 +23,7 @@ from corpusflow.llm.span_hash import SpanHasher
 from corpusflow.llm.word_bytes import cleaned, slices, word_spans
 
 #: Text of one segment of documents; a longer document is a segment of its own size.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 5 << 20
 #: Text of one segment of passages, so that a task meets few of them at a time.
 PASSAGE_BYTES = 256 << 10
 #: Stands for the end of a document among the word hashes.
