@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from corpusflow.functions.cleanup import clean_text
 from corpusflow.functions.epub import with_epub
+from corpusflow.functions.json_text import STRICT
 from corpusflow.operators import articles as art
 from corpusflow.sinks.book_files import write_books as write_book_files
 from corpusflow.sinks.versions import read_latest, write_version
@@ -247,7 +248,7 @@ def book_job_entry(spark: SparkSession, tables_dir: str, root: str | None = None
     root = _book_root(spark, root)
     manifests = manifests_table(spark, tables_dir)
     top = mf.manifest_object(F.col("body"))
-    to = F.from_json(top["to"], mf.TO_SCHEMA)
+    to = F.from_json(top["to"], mf.TO_SCHEMA, STRICT)
     places = (
         mf.latest_uploads(manifests)
         .filter(mf.source_system(F.col("body")) == "readlater")

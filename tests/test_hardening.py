@@ -44,13 +44,21 @@ def test_manifests_keep_good_neighbours(spark):
         "odd": '{"from": {"system": "url"}, "articles": [{"url": "http://a"}, 3, null, {"URL": "http://b"}]}',
         "tail": '{"url": "http://c"} more',
         "two": '{"url": "http://c"}, {"url": "http://d"}',
+        "quotes": "{'url': 'http://e'}",
         "flat": '{"url": "http://e"}',
     }
     rows = spark.createDataFrame([(k, v) for k, v in bodies.items()], "manifest_path string, body string").withColumn("uploaded_at", F.current_timestamp())
     found = sorted((r.list_id, r.pos, r.url, r.reject_reason) for r in manifest_articles(latest_uploads(rows)).collect() if r.list_id == "odd")
     assert [x[2] for x in found] == ["http://a", None, None, "http://b"]
     rest = {r.list_id: (r.url, r.reject_reason) for r in manifest_articles(latest_uploads(rows)).collect() if r.list_id != "odd"}
-    assert rest == {"tail": (None, "bad_json"), "two": (None, "bad_json"), "flat": ("http://e", None)}
+    assert rest == {"tail": (None, "bad_json"), "two": (None, "bad_json"), "quotes": (None, "bad_json"), "flat": ("http://e", None)}
+
+
+def test_broken_reading_lists_give_no_items(spark):
+    item = '{"list": {"1": {"item_id": "1", "time_added": "%s"}}}'
+    bodies = [item % "5", item % "5" + " more", (item % "5").replace('"', "'"), item % "1.9999999999", item % "-1.5", item % "7.0 ", item % ".5", item % "x1.5", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string").selectExpr("*", "1L as account_id", "current_timestamp() as fetched_at")
+    assert {r.response_id: r.time_added for r in parse_reading_lists(rows).collect()} == {0: 5, 3: 1, 4: -1, 5: 7, 6: 0, 7: None}
 
 
 def test_huge_save_time_is_null(spark):
