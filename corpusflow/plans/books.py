@@ -27,7 +27,7 @@ from corpusflow.sinks.versions import read_latest, write_version
 from corpusflow.sources import manifests as mf
 from corpusflow.sources import reading_lists as rl
 from corpusflow.sources import web_pages
-from corpusflow.storage import new_table_path, read_table, write_and_reload
+from corpusflow.storage import local_path, new_table_path, read_table, write_and_reload
 
 RESULT_COLUMNS = ["list_id", "pos", "url", "title", "author", "reject_reason", "path", "content"]
 
@@ -87,9 +87,17 @@ def plan_books(articles: DataFrame, fetches: DataFrame, root: str, keep: tuple[s
     Only pages that an accepted article asks for are chosen and parsed.  Columns of
     ``articles`` named in ``keep`` stay in the result.
     """
-    asked = articles.filter(F.col("reject_reason").isNull()).select("url").distinct()
-    attached = art.attach_pages(articles, page_contents(fetches.join(asked, "url", "left_semi")), page_cols=("content",))
-    planned = art.book_paths(attached, root)
+    return place_books(articles, page_contents(fetches.join(asked_urls(articles), "url", "left_semi")), root, keep)
+
+
+def asked_urls(articles: DataFrame) -> DataFrame:
+    """``url`` of every page that an accepted article asks for."""
+    return articles.filter(F.col("reject_reason").isNull()).select("url").distinct()
+
+
+def place_books(articles: DataFrame, contents: DataFrame, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Articles with the ``content`` of their page and the path of their book."""
+    planned = art.book_paths(art.attach_pages(articles, contents, page_cols=("content",)), root)
     accepted = F.col("reject_reason").isNull()
     return planned.select(
         "list_id", "pos", "url", "title", "author", "reject_reason",
@@ -115,7 +123,7 @@ def convert_articles(
 
 
 def _book_root(spark: SparkSession, root: str | None) -> str:
-    return root or new_table_path(spark, "books")
+    return local_path(root or new_table_path(spark, "books"))
 
 
 def convert_manifest_books(
