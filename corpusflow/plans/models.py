@@ -7,6 +7,7 @@ them instead of training again.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import classify
 from corpusflow.plans.posts import posts, stop_words_table
+from corpusflow.sinks.versions import commit_version, latest_version, new_version_name
 from corpusflow.storage import new_table_path, read_table, write_and_reload
 
 log = logging.getLogger(__name__)
 
-ACCURACY_FLOOR = 0.7
-MAJORITY_MARGIN = 0.15
-
 
 def label_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.label_consensus(read_table(spark, tables_dir, "tweet_labels"))
@@ -66,7 +65,14 @@ def evaluate_tweet_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     return stored
 
 
-def load_topic_model(path: str) -> PipelineModel:
+def stored_topic_model(spark: SparkSession, tables_dir: str, models_dir: str) -> PipelineModel:
+    """The newest topic model under ``models_dir``; trained and stored first if there is none."""
+    path = latest_version(spark, models_dir)
+    if path is None:
+        name = new_version_name("model")
+        path = os.path.join(models_dir, name)
+        train_topic_model(spark, tables_dir, path)
+        commit_version(spark, models_dir, name)
     return PipelineModel.load(path)
 
 
@@ -101,21 +107,3 @@ def classify_documents(spark: SparkSession, tables_dir: str, target: str = "qual
     log.info("document %s accuracy %s, majority rate %s", target, m["accuracy"], m["majority_rate"])
     return classify.predict_binary(model, docs)
 
-
-def document_classifier_scores(spark: SparkSession, tables_dir: str, target: str = "quality") -> DataFrame:
-    """Held-out accuracy and majority-class rate of the document classifier."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(target).alias(target))
-    labelled = docs.join(labels.filter(F.col(target).isNotNull()), "doc_id").withColumn(
-        "side", classify.hash_side(F.col("text"))
-    )
-    train = labelled.filter(F.col("side") == "train")
-    test = labelled.filter(F.col("side") == "test")
-    model = classify.fit_binary_model(train, target, [])
-    majority, _ = classify.majority_share(train, target)
-    scored = classify.predict_binary(model, test).join(test.select("doc_id", target), "doc_id")
-    return scored.agg(
-        F.avg((F.col("prediction") == F.col(target)).cast("double")).alias("accuracy"),
-        F.avg((F.lit(majority) == F.col(target)).cast("double")).alias("majority_rate"),
-        F.count(F.lit(1)).alias("test_rows"),
-    )

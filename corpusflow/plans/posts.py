@@ -24,6 +24,7 @@ from corpusflow.sources.tweets import (
     POST_COLUMNS,
     TWEET_SCHEMA,
     parse_created_at,
+    read_tweet_lines,
     rejected_posts,
     select_tweet_fields as select_fields,
     utc_day,
@@ -81,7 +82,8 @@ def ingest_posts(tweets: DataFrame, posts_path: str, quarantine_path: str | None
     stored = _existing(spark, posts_path)
     if stored is not None:
         new = new.join(stored.select("day", "post_id"), ["day", "post_id"], "left_anti")
-    new.select(*POST_COLUMNS).write.mode("append").partitionBy("day").parquet(posts_path)
+    # Rebalanced by day, so that a day's posts fill few files and a busy day several.
+    new.select(*POST_COLUMNS).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(posts_path)
     if quarantine_path is not None:
         bad = rejected_posts(tweets)
         kept = _existing(spark, quarantine_path)
@@ -98,6 +100,23 @@ def ingest_tweets(spark: SparkSession, tables_dir: str, posts_path: str | None =
     return ingest_posts(tweets_table(spark, tables_dir), posts_path, quarantine)
 
 
+def ingest_tweet_lines(spark: SparkSession, path: str, posts_path: str) -> DataFrame:
+    """Load the crawler's JSON-lines files at ``path`` into the posts table at ``posts_path`` and return it.
+
+    Damaged lines are kept unaltered, with their file, in ``<posts_path>-damaged``; loading the
+    same files again adds none twice.  Readable posts that cannot be used go to
+    ``<posts_path>-quarantine``.  Every line is parsed once: the result is stored before it is split.
+    """
+    posts_path = posts_path.rstrip("/")
+    read = write_and_reload(read_tweet_lines(spark, path), new_table_path(spark, "tweet_lines"))
+    damaged = read.filter(F.col("tweet").isNull()).groupBy("file", "line").agg(F.count(F.lit(1)).alias("copies"))
+    kept = _existing(spark, posts_path + "-damaged")
+    if kept is not None:
+        damaged = damaged.join(kept, ["file", "line"], "left_anti")
+    damaged.write.mode("append").parquet(posts_path + "-damaged")
+    return ingest_posts(read.filter(F.col("tweet").isNotNull()).select("tweet.*"), posts_path, posts_path + "-quarantine")
+
+
 def quarantine_tweets(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Store the unusable captured posts with their reason and return them."""
     path = path or new_table_path(spark, "quarantine")

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpusflow.functions.json_text import parse_record
+
 TWEET_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -33,12 +35,18 @@ POST_COLUMNS = ["post_id", "created_at", "day", "user_id", "lang", "text", "rece
 _WEEKDAY = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 
 
-def read_tweets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read captured posts with the declared schema (Parquet or JSON Lines)."""
-    reader = spark.read.schema(TWEET_SCHEMA)
-    if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
-    return reader.format(fmt).load(path)
+def read_tweet_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, line, tweet`` of every line of the crawler's JSON-lines files that is not blank.
+
+    ``tweet`` has the fields of ``TWEET_SCHEMA``; keys that a line lacks are null.  It is null
+    where the line is damaged: cut off, run into the next one, not an object, without an id,
+    or with a value of another type.  Lines are split at ``\\n`` only, so large files are read in
+    parallel and a damaged line never takes in its neighbours.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TWEET_SCHEMA)
+    tweet = parse_record(F.col("line"), fields)
+    return lines.filter(F.col("line").rlike(r"\S")).select("file", "line", F.when(tweet["id"].isNotNull(), tweet).alias("tweet"))
 
 
 def parse_created_at(c: Column | str) -> Column:

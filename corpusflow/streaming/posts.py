@@ -8,11 +8,17 @@ a stopped job restarts where it left off.
   batch ingestion step, which drops copies by anti-joining the stored ids of
   the same days.  A replayed batch therefore adds nothing twice.
 * ``daily_term_count_stream`` and ``query_count_stream`` count each valid post
-  once on its UTC creation day, however late it arrives: every micro-batch
-  drops ids already counted by committed batches, then publishes the new
-  posts' ids and count deltas as one committed attempt.  Current counts are
-  the sums of committed deltas.  Replays of a committed batch are skipped, so
-  every post counts exactly once and nothing is ever deleted.
+  once on its UTC creation day, however late it arrives.  Every micro-batch
+  publishes its count deltas as one committed attempt; current counts are the
+  sums of committed deltas.
+* ``classify_stream`` labels posts with a model that was trained before.
+
+Counting and labelling drop copies by Spark's keyed state, so a batch looks up
+its own posts only, not all earlier ones.  A copy may come at any time, so ids
+stay in the state; keep it in RocksDB for large streams
+(``spark.sql.streaming.stateStore.providerClass``).  A batch that is replayed
+after a stop finds the state as it was before, and its result committed or not
+at all, so every post counts exactly once.
 """
 
 from __future__ import annotations
@@ -21,17 +27,18 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusflow.functions.text import query_term, query_tokens, text_tokens
+from corpusflow.operators.classify import predict_topics
 from corpusflow.operators.trends import daily_term_counts
 from corpusflow.plans.posts import ingest_posts
 from corpusflow.sources.tweets import TWEET_SCHEMA, parse_created_at, utc_day
 
 
-
 def post_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Captured posts as a stream of files with the declared schema."""
     reader = spark.readStream.schema(TWEET_SCHEMA)
@@ -40,6 +47,13 @@ def post_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
+def new_posts(tweets: DataFrame) -> DataFrame:
+    """``post_id, day, text`` of each valid post of the stream, once."""
+    created = parse_created_at("created_at")
+    valid = tweets.filter(created.isNotNull() & F.col("text").isNotNull())
+    return valid.select(F.col("id").alias("post_id"), utc_day(created).alias("day"), "text").dropDuplicates(["post_id"])
+
+
 def _start(df_writer, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
     writer = df_writer.option("checkpointLocation", checkpoint)
     if name:
@@ -80,14 +94,10 @@ def _committed(spark: SparkSession, out_dir: str, part: str) -> DataFrame | None
 
 
 def _delta_publisher(out_dir: str, keys: list[str], counted):
-    """foreachBatch sink: count each post once, publish per-batch deltas.
-
-    A batch's valid posts are de-duplicated by id, anti-joined with the ids of
-    earlier committed batches (same creation day), and the survivors' counts
-    are written together with their ids as one attempt, then committed.  A
-    batch committed before a restart is skipped; attempts never committed are
-    ignored by readers.  So every post counts exactly once, however late or
-    often it is delivered, and nothing is deleted.
+    """foreachBatch sink: publish the counts of each batch's new posts.
+
+    The counts are written as one attempt, then committed.  A batch committed
+    before a restart is skipped; attempts never committed are ignored by readers.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -98,22 +108,9 @@ def _delta_publisher(out_dir: str, keys: list[str], counted):
             return
         except AnalysisException:
             pass
-        created = parse_created_at("created_at")
-        valid = batch.select(
-            F.col("id").alias("post_id"), created.alias("created_at"), "text"
-        ).filter(F.col("created_at").isNotNull() & F.col("text").isNotNull())
-        valid = valid.withColumn("day", utc_day("created_at")).dropDuplicates(["post_id"])
-        seen = _committed(spark, out_dir, "ids")
-        if seen is not None:
-            valid = valid.join(seen.select("day", "post_id"), ["day", "post_id"], "left_anti")
         attempt = uuid.uuid4().hex
         tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
-        valid.select("day", "post_id", *tag).write.mode("errorifexists").parquet(
-            os.path.join(out_dir, "ids", f"batch={batch_id}", f"attempt={attempt}")
-        )
-        ids = spark.read.parquet(os.path.join(out_dir, "ids", f"batch={batch_id}", f"attempt={attempt}"))
-        fresh = valid.join(ids.select("post_id"), "post_id", "left_semi")
-        counted(fresh).select(*keys, "count", *tag).write.mode("errorifexists").parquet(
+        counted(batch).select(*keys, "count", *tag).write.mode("errorifexists").parquet(
             os.path.join(out_dir, "deltas", f"batch={batch_id}", f"attempt={attempt}")
         )
         record = spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
@@ -145,7 +142,7 @@ def daily_term_count_stream(
     def counted(posts: DataFrame) -> DataFrame:
         return daily_term_counts(posts, stop, min_len)
 
-    stream = post_stream(spark, source_dir, max_files_per_trigger)
+    stream = new_posts(post_stream(spark, source_dir, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(_delta_publisher(out_dir, ["term", "date"], counted))
     return _start(writer, checkpoint, available_now, None)
 
@@ -173,6 +170,25 @@ def query_count_stream(
             F.lit(term).alias("term"), "date", "count"
         )
 
-    stream = post_stream(spark, source_dir, max_files_per_trigger)
+    stream = new_posts(post_stream(spark, source_dir, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(_delta_publisher(out_dir, ["term", "date"], counted))
     return _start(writer, checkpoint, available_now, None)
+
+
+def classify_stream(
+    spark: SparkSession,
+    source_dir: str,
+    model: PipelineModel,
+    labels_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append ``post_id, label, probability`` of each valid post to the table at ``labels_path``.
+
+    Every post is labelled once, also if copies arrive in later batches or the job is
+    stopped and started again.  Read the table with Spark, which skips unfinished batches.
+    """
+    labelled = predict_topics(model, new_posts(post_stream(spark, source_dir, max_files_per_trigger)))
+    writer = labelled.writeStream.format("parquet").option("path", labels_path)
+    return _start(writer, checkpoint, available_now, None)
