@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.llm.common import ship_package, stored, whole_text
+from corpusflow.llm.word_bytes import slices
 
 #: Closes every document.
 END_ID = 1
+#: Text that a task tokenises at once.
+SLICE_BYTES = 4 << 20
 #: Tokens that one lane packs; about 20 MB of ids in a task.
 LANE_TOKENS = 2_000_000
 #: A source waits until it is owed so many tokens, which keeps pieces from becoming tiny.
@@ -34,7 +37,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_
         from corpusflow.llm.word_tokenizer import word_tokenizer
 
         tokenizer = word_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, at = tokenizer.encode(batch["text"])
             ids = ids.astype("<u4")
             end = np.array([END_ID], "<u4").tobytes()

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words whose ids one worker keeps; beyond that it starts afresh.
-CACHE_WORDS = 1_000_000
+#: Words whose ids one worker keeps, at some 300 bytes each; beyond that only frequent ones stay.
+CACHE_WORDS = 100_000
 
 #: One run of Latin letters, then maybe one run of ASCII signs.  No character of
 #: these is changed by Unicode composition, and no special token fits the pattern.
@@ -56,20 +56,26 @@ class WordTokenizer:
         letters, signs = parts.groups()
         return self._run(letters.lower()) + self._run(signs) if signs else self._run(letters.lower())
 
+    def _forget(self, words: pa.Array, at: np.ndarray) -> None:
+        """Keep only the words that these texts use most."""
+        times = np.bincount(at, minlength=len(words))
+        often = np.argsort(-times, kind="stable")[: CACHE_WORDS // 4]
+        self.known = {w: self.known[w] for w in words.take(pa.array(often)).to_pylist() if w in self.known}
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids start and end."""
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.large_string())))
         starts = np.asarray(words.offsets).astype(np.int64)
         flat = words.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
         starts -= starts[0]
         known, word = self.known.get, self.word
         ids = [known(w) or word(w) if w else () for w in flat.dictionary.to_pylist()]
+        at = np.asarray(flat.indices).astype(np.int64)
+        if len(self.known) > CACHE_WORDS:
+            self._forget(flat.dictionary, at)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         table = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         first = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-        at = np.asarray(flat.indices).astype(np.int64)
         length = sizes[at] if len(at) else np.zeros(0, np.int64)
         ends = np.concatenate([[0], np.cumsum(length)])
         take = np.repeat(first[at] - ends[:-1], length) + np.arange(ends[-1]) if len(at) else np.zeros(0, np.int64)
