@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids one worker keeps, at some 300 bytes each; beyond that only frequent ones stay.
-CACHE_WORDS = 100_000
+CACHE_WORDS = 300_000
 
 #: One run of Latin letters, then maybe one run of ASCII signs.  No character of
 #: these is changed by Unicode composition, and no special token fits the pattern.
@@ -59,7 +59,7 @@ class WordTokenizer:
     def _forget(self, words: pa.Array, at: np.ndarray) -> None:
         """Keep only the words that these texts use most."""
         times = np.bincount(at, minlength=len(words))
-        often = np.argsort(-times, kind="stable")[: CACHE_WORDS // 4]
+        often = np.argsort(-times, kind="stable")[: CACHE_WORDS // 2]
         self.known = {w: self.known[w] for w in words.take(pa.array(often)).to_pylist() if w in self.known}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
