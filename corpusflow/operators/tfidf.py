@@ -21,11 +21,12 @@ def term_frequencies(posts: DataFrame, stop: DataFrame) -> DataFrame:
     ``posts`` is the number of rows with that id that hold the term; it exceeds one
     only where rows share an id.
     """
-    tokens = text_tokens("text")
-    each = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("posts")))
-    once = F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("posts")))
-    exploded = posts.select("post_id", F.inline(F.concat(each, once)))
-    return drop_stop_terms(exploded, stop).groupBy("post_id", "term").agg(F.sum("tf").alias("tf"), F.sum("posts").alias("posts"))
+    # Sorted, so that a word's first place in the post is where the word before it differs.
+    tokens = posts.select("post_id", F.array_sort(text_tokens("text")).alias("tokens"))
+    first = lambda term, i: F.coalesce(F.get("tokens", i - 1) != term, F.lit(True)).cast("int")
+    each = F.transform("tokens", lambda t, i: F.struct(t.alias("term"), first(t, i).alias("posts")))
+    exploded = drop_stop_terms(tokens.select("post_id", F.inline(each)), stop)
+    return exploded.groupBy("post_id", "term").agg(F.count(F.lit(1)).alias("tf"), F.sum("posts").alias("posts"))
 
 
 def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None) -> DataFrame:

@@ -185,9 +185,12 @@ def trend_report(posts: DataFrame, stop: DataFrame, k: int = 10, n: int = 5, min
     ``posts`` should be a stored (or cached) table: it is scanned once for the
     term counts and once for the day range.
     """
-    counts = daily_term_counts(posts, stop, min_len)
+    return report_from_counts(daily_term_counts(posts, stop, min_len), *day_range(posts), k, n)
+
+
+def report_from_counts(counts: DataFrame, first, last, k: int = 10, n: int = 5) -> DataFrame:
+    """The trend report of daily term counts, for the days from ``first`` to ``last``."""
     top = top_trends(daily_trends(counts, k), n)
-    first, last = day_range(posts)
     series = trend_counts(counts, top, first, last)
     slopes = trend_slopes(series, first) if first is not None else series.select("term").withColumn("slope", F.lit(None).cast("double"))
     return series.join(F.broadcast(slopes), "term", "left").select("term", "date", "count", "slope")
@@ -195,10 +198,13 @@ def trend_report(posts: DataFrame, stop: DataFrame, k: int = 10, n: int = 5, min
 
 def query_trend_slope(posts: DataFrame, query: str) -> DataFrame:
     """A query's zero-filled daily counts with its total and slope on every row."""
-    counts = daily_query_counts(posts, query)
-    first, last = day_range(posts)
     term = query_term(query_tokens(posts.sparkSession, query))
-    terms = posts.sparkSession.range(1).select(F.lit(term).alias("term"))
+    return slope_of_counts(daily_query_counts(posts, query), term, *day_range(posts))
+
+
+def slope_of_counts(counts: DataFrame, term: str, first, last) -> DataFrame:
+    """One term's daily counts with zeros filled in, and their total and slope on every row."""
+    terms = counts.sparkSession.range(1).select(F.lit(term).alias("term"))
     series = zero_filled(counts, terms, first, last)
     w = Window.partitionBy("term")
     x = F.datediff(F.col("date"), F.lit(first)).cast("double") if first is not None else F.lit(0.0)

@@ -115,6 +115,7 @@ def convert_articles(
     Fails if a planned book could not be written.
     """
     spark = articles.sparkSession
+    articles = write_and_reload(articles, new_table_path(spark, "articles"))  # read for the pages and for the plan
     planned = write_and_reload(plan_books(articles, fetches, root, keep), new_table_path(spark, "book_plan"))
     refused = write_book_files(with_epub(planned), root, on_conflict).filter(F.col("outcome") == "refused").first()
     if refused:

@@ -166,11 +166,6 @@ def search_tweets(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUE
     return rows.select("post_id", "day", "text").dropDuplicates(["post_id"])
 
 
-def _matching_ids(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
-    rows = trends.search_posts(valid_rows(tweets_table(spark, tables_dir)), query)
-    return rows.select("post_id", "day", "text").dropDuplicates(["post_id"])
-
-
 def daily_query_counts(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Per UTC day, the number of valid posts containing every query word.
 
@@ -178,7 +173,7 @@ def daily_query_counts(spark: SparkSession, tables_dir: str, query: str = DEFAUL
     de-duplication shuffle only carries matching posts.
     """
     term = text_fns.query_term(text_fns.query_tokens(spark, query))
-    return trends.count_by_day(_matching_ids(spark, tables_dir, query), term)
+    return trends.count_by_day(search_tweets(spark, tables_dir, query), term)
 
 
 def multi_query_daily_counts(spark: SparkSession, tables_dir: str, queries=DEFAULT_QUERIES) -> DataFrame:
@@ -203,16 +198,18 @@ def _stored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_reload(posts(spark, tables_dir), new_table_path(spark, "posts"), ["day"])
 
 
+def _trend_series(spark: SparkSession, tables_dir: str, k: int, n: int) -> DataFrame:
+    """The trend report; only the daily counts, which several steps read, are stored on the way."""
+    counts = write_and_reload(daily_term_counts(spark, tables_dir), new_table_path(spark, "term_counts"))
+    return trends.report_from_counts(counts, *trends.day_range(valid_rows(tweets_table(spark, tables_dir))), k, n)
+
+
 def trend_counts(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 5) -> DataFrame:
-    p = _stored_posts(spark, tables_dir)
-    counts = trends.daily_term_counts(p, stop_words_table(spark, tables_dir))
-    top = trends.top_trends(trends.daily_trends(counts, k), n)
-    first, last = trends.day_range(p)
-    return trends.trend_counts(counts, top, first, last)
+    return _trend_series(spark, tables_dir, k, n).select("term", "date", "count")
 
 
 def trend_slopes(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 5) -> DataFrame:
-    report = tweet_trend_report(spark, tables_dir, k=k, n=n, store=False)
+    report = _trend_series(spark, tables_dir, k, n)
     return report.groupBy("term").agg(F.first("slope").alias("slope"))
 
 
@@ -222,19 +219,17 @@ def tweet_trend_report(
     k: int = 10,
     n: int = 5,
     min_len: int = 3,
-    store: bool = True,
 ) -> DataFrame:
     """Ingest posts, then store and return the chart-ready trend report."""
     stored = ingest_tweets(spark, tables_dir)
     report = trends.trend_report(stored, stop_words_table(spark, tables_dir), k, n, min_len)
-    if not store:
-        return report
     return write_and_reload(report, new_table_path(spark, "trend_report"))
 
 
 def query_trend_slope(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    p = _stored_posts(spark, tables_dir)
-    return trends.query_trend_slope(p, query)
+    days = trends.day_range(valid_rows(tweets_table(spark, tables_dir)))
+    term = text_fns.query_term(text_fns.query_tokens(spark, query))
+    return trends.slope_of_counts(daily_query_counts(spark, tables_dir, query), term, *days)
 
 
 def tweet_query_counts_csv(
@@ -262,14 +257,12 @@ def trend_counts_csv(
 
 def tweet_tfidf(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Store and return TF-IDF weights of every term of every valid post."""
-    p = _stored_posts(spark, tables_dir)
-    weights = tfidf_ops.tf_idf(p, stop_words_table(spark, tables_dir))
+    weights = tfidf_ops.tf_idf(posts(spark, tables_dir), stop_words_table(spark, tables_dir))
     return write_and_reload(weights, path or new_table_path(spark, "tfidf"))
 
 
 def top_tfidf_terms_per_post(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _stored_posts(spark, tables_dir)
-    weights = tfidf_ops.tf_idf(p, stop_words_table(spark, tables_dir))
+    weights = tfidf_ops.tf_idf(posts(spark, tables_dir), stop_words_table(spark, tables_dir))
     return tfidf_ops.top_terms_per_post(weights, 3)
 
 

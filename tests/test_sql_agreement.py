@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from corpusflow.plans import books, documents, pages, posts
+from corpusflow.plans import books, documents, pages, posts, topics
 
 
 def _norm(rows):
@@ -30,6 +30,9 @@ CASES = [
     (posts.daily_term_counts, posts.fill_sql(posts.DAILY_TERM_COUNTS, lang="nl", min_len=3)),
     (posts.tweet_trend_report, posts.fill_sql(posts.TREND_REPORT, lang="nl", min_len=3, k=10, n=5)),
     (posts.tweet_tfidf, posts.fill_sql(posts.TWEET_TFIDF, lang="nl")),
+    (topics.tweet_search_index, topics.TWEET_SEARCH_INDEX),
+    (topics.query_related_terms, posts.fill_sql(topics.QUERY_RELATED_TERMS, words="['weer']", lang="nl", min_len=3)),
+    (topics.rising_topics, posts.fill_sql(topics.RISING_TOPICS, lang="nl", min_len=3, min_score=5)),
     (posts.tweet_arrival_lag, posts.TWEET_ARRIVAL_LAG),
     (posts.quarantine_tweets, posts.QUARANTINE_TWEETS),
     (documents.clean_document_text, documents.CLEAN_DOCUMENT_TEXT),
