@@ -46,6 +46,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_
                 [batch["doc_id"], batch["source"], pa.array(packed, pa.binary()), pa.array(np.diff(at) + 1)],
                 ["doc_id", "source", "ids", "n"],
             )
+        tokenizer.known.clear()  # the worker may serve other jobs next
 
     chosen = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
