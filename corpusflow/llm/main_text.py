@@ -31,7 +31,7 @@ CONTAINER_SHARE = 0.9
 #: Elements whose content is never article text.
 REMOVED = frozenset(
     "nav footer aside form script style noscript template iframe svg canvas object select button menu dialog "
-    "head title textarea audio video figure map".split()
+    "head title textarea audio video map".split()
 )
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -119,7 +119,13 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], list[Block]]:
         opened[tag] -= 1
         articles -= marks
 
+    last_tag = page.rfind(">")
     while at < len(page):
+        if at > last_tag:  # nothing closes any more: what follows is text, up to a comment
+            ends = [i for i in (page.find("<!--", at), page.find("<![CDATA[", at)) if i >= 0]
+            if not asides:
+                parts.append(page[at : min(ends, default=len(page))])
+            break
         token = TOKEN.search(page, at)
         text = page[at : token.start() if token else len(page)]
         if not asides:
@@ -147,7 +153,9 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], list[Block]]:
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 close()
             removed = tag in REMOVED or tag == "header" and not articles or bool(token[3] and tag not in WHOLE and HIDDEN.search(token[3]))
-            named, lengthy = aside_names(tag, token[3], articles > 0) if token[3] and tag not in WHOLE else (frozenset(), False)
+            # A name says nothing of parts of a line, or of a paragraph of the article.
+            nameless = tag in WHOLE or tag in INLINE or tag == "p" and articles > 0
+            named, lengthy = aside_names(tag, token[3], articles > 0) if token[3] and not nameless else (frozenset(), False)
             block = None
             if not asides and (removed or named or tag not in INLINE):
                 end_line()
