@@ -203,10 +203,10 @@ def test_main_text_is_sought_outside_article_elements_too():
 
 
 def test_main_text_keeps_short_parts_around_removed_elements():
-    parts = f"<h1>Head</h1><figure>x</figure><p>{LONG}</p><p>{LONG}</p><form>Search</form><p>Short end.</p>"
+    parts = f"<h1>Head</h1><video>x</video><p>{LONG}</p><p>{LONG}</p><form>Search</form><p>Short end.</p>"
     kept = "\n".join(["Head", LONG.strip(), LONG.strip(), "Short end."])
     assert main_text(f"<div>{parts}</div><form>Search</form><p>Terms") == kept
-    assert main_text(f"<div><h1>Head</h1></div><figure>x</figure><div><p>{LONG}</div>") == "Head\n" + LONG.strip()
+    assert main_text(f"<div><h1>Head</h1></div><video>x</video><div><p>{LONG}</div>") == "Head\n" + LONG.strip()
 
 
 @pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "main class='no-sidebar'", "div class=elementor-widget", "div id=page-header"])
