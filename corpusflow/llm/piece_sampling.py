@@ -7,134 +7,237 @@ The draws come from a hash of the row's key, so a row always gets the same piece
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
 import zlib
-from array import array
+from collections import defaultdict
+from functools import lru_cache
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.llm.common import ship_package, whole_text
-from corpusflow.llm.span_hash import mix
+from corpusflow.llm.span_hash import SpanHasher, mix
 
 #: Pieces begin at a space or a line end at the latest; none crosses these bounds.
 WORD = re.compile(rb" +[^ \n]*|\n|[^ \n]+")
-#: Words sampled together, and words whose lattice a worker keeps.
-WORDS_AT_ONCE, KEPT_WORDS = 300_000, 300_000
+#: Texts are sampled together up to this many bytes; a longer text goes alone.
+BYTES_AT_ONCE = 4 << 20
 #: Weight of a byte piece; too small to matter where another piece fits.
 BYTE_WEIGHT = 1e-12
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
+#: Below this number of words, places are summed one by one instead of together.
+FEW_WORDS = 16
+#: Distance between the seeds of a word's steps.
+STEP = np.uint64(0xD1342543DE82EF95)
+#: Bits of a piece's hash that a first look-up compares.
+FILTER_BITS = 20
 
 
-class PieceLattice:
-    """Lattices of words over the pieces of one model.
+class Spelling(NamedTuple):
+    """The bytes of every piece of a model, its byte pieces, and the weights of the others."""
 
-    Every place in a word is a node.  A node's incoming pieces are stored together
-    with their cumulative chances, offset by the node's number, so one sorted search
-    draws a piece for any number of words at once.
+    pieces: pa.Array
+    byte_ids: np.ndarray
+    weights: dict[int, float]
+
+
+@lru_cache(maxsize=2)
+def model_spelling(model_path: str) -> Spelling:
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    spelled, byte_ids, weights = [], np.zeros(256, np.int32), {}
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            code = int(BYTE_PIECE.fullmatch(piece)[1], 16)
+            byte_ids[code] = i
+            spelled.append(bytes([code]))
+        elif model.is_control(i) or model.is_unknown(i):
+            spelled.append(b"")
+        else:
+            spelled.append(piece.replace("▁", " ").encode())
+            # Merge models score a piece by its rank; frequencies fall about as one over the rank.
+            weights[i] = 1 / (min(-model.get_score(i), model.get_piece_size()) + 3)
+    return Spelling(pa.array(spelled, pa.large_binary()), byte_ids, weights)
+
+
+class Lattice(NamedTuple):
+    """The lattices of several words, laid end to end.
+
+    A node is a place in the joined words.  The pieces that end at a node stand together
+    from ``first[node]``, the longest first; the last has a chance above 1, so a search ends there.
+    """
+
+    chances: np.ndarray
+    ids: np.ndarray
+    origins: np.ndarray
+    first: np.ndarray
+
+    def draw(self, nodes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """For each node the piece in which the given share of its paths falls."""
+        edges = self.first[nodes]
+        asked = np.arange(len(nodes))
+        while True:
+            chances = self.chances[edges[asked]]
+            beyond = shares >= chances
+            asked = asked[beyond]
+            if not len(asked):
+                return edges
+            shares = shares[beyond] - chances[beyond]
+            edges[asked] += 1
+
+    def draw_path(self, node: int, begin: int, seed: np.uint64, step: int) -> list[int]:
+        """All pieces from ``node`` back to ``begin``, for a word that is drawn on its own."""
+        edges: list[int] = []
+        while node > begin:
+            for share in step_shares(seed, np.arange(step, step + min(node - begin, 4096), dtype=np.uint64)).tolist():
+                edge = int(self.first[node])
+                while share >= self.chances[edge]:
+                    share -= float(self.chances[edge])
+                    edge += 1
+                edges.append(edge)
+                node = int(self.origins[edge])
+                step += 1
+                if node == begin:
+                    break
+        return edges
+
+
+def step_shares(seeds: np.ndarray | np.uint64, step: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to 1 that decide the given steps of the words with these seeds."""
+    return (mix(seeds + (step + np.uint64(1)) * STEP) >> np.uint64(12)).astype(np.float64) * 2.0**-52
+
+
+def path_shares(logs: np.ndarray, starts: np.ndarray, ends: np.ndarray, begins: np.ndarray, total: np.ndarray) -> list[float]:
+    """Each piece's share of the paths to its end; pieces with the same end stand together.
+
+    ``begins`` marks the pieces that open a word; ``total`` has the log sums of earlier places.
     """
+    sums: dict[int, float] = {}
+    shares: list[float] = []
+    pieces = zip(logs.tolist(), starts.tolist(), ends.tolist(), begins.tolist())
+    for end, group in itertools.groupby(pieces, key=itemgetter(2)):
+        paths = [log if begin else log + (sums[start] if start in sums else total[start]) for log, start, _, begin in group]
+        top = max(paths)
+        weights = [math.exp(p - top) for p in paths]
+        whole = math.fsum(weights)
+        sums[end] = float(top) + math.log(whole)
+        shares.extend(w / whole for w in weights)
+    return shares
+
+
+class PieceSampler:
+    """Draws segmentations in proportion to the product of their pieces' weights."""
 
     def __init__(self, model_path: str, sharpness: float):
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        self.spelled: list[bytes] = []
-        self.bytes = [0] * 256
-        self.pieces: dict[bytes, tuple[int, float]] = {}
-        for i in range(model.get_piece_size()):
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
-                code = int(BYTE_PIECE.fullmatch(piece)[1], 16)
-                self.bytes[code] = i
-                self.spelled.append(bytes([code]))
-            elif model.is_control(i) or model.is_unknown(i):
-                self.spelled.append(b"")
-            else:
-                spelled = piece.replace("▁", " ").encode()
-                self.spelled.append(spelled)
-                # Merge models score a piece by its rank; frequencies fall about as one over the rank.
-                rank = min(-model.get_score(i), model.get_piece_size())
-                self.pieces[spelled] = i, (1 / (rank + 3)) ** sharpness
-        self.longest = max(map(len, self.pieces))
-        self.forget()
-
-    def forget(self) -> None:
-        self.words: dict[bytes, int] = {}
-        self.chances, self.ids, self.origins = array("d"), array("i"), array("q")
-        self.nodes = 0
-
-    def add(self, word: bytes) -> int:
-        """Sum the word's lattice; returns the number of its last node."""
-        first = self.nodes
-        sums = [1.0]
-        for end in range(1, len(word) + 1):
-            into = []
-            for start in range(max(0, end - self.longest), end):
-                known = self.pieces.get(word[start:end])
-                if known:
-                    into.append((sums[start] * known[1], known[0], start))
-            into.append((sums[end - 1] * BYTE_WEIGHT, self.bytes[word[end - 1]], end - 1))
-            total = sum(x[0] for x in into)
-            sums.append(total)
-            if total < 1e-200:  # only the ratios of the last sums matter
-                for i in range(max(0, end - self.longest), end + 1):
-                    sums[i] *= 1e200
-            so_far = 0.0
-            for weight, piece, start in into:
-                so_far += weight / total
-                self.chances.append(first + end + min(so_far, 1.0))
-                self.ids.append(piece)
-                self.origins.append(first + start)
-            self.chances[-1] = first + end + 1.0
-        self.nodes = first + len(word) + 1
-        self.words[word] = self.nodes - 1
-        return self.nodes - 1
-
-    def sample(self, texts: list[bytes], keys: np.ndarray) -> list[np.ndarray]:
-        """The piece ids of each text, drawn by its 64-bit key."""
-        found = [WORD.findall(b" " + t) if t else [] for t in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.forget()
-        last = np.array([self.words.get(w) or self.add(w) for words in found for w in words], np.int64)
-        counts = np.array([len(words) for words in found])
-        place = np.arange(len(last)) - np.repeat(np.cumsum(counts) - counts, counts)
-        seeds = mix(np.repeat(keys, counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        begins = np.array([len(w) for words in found for w in words], np.int64)
-        begins = last - begins
-        chances, ids, origins = (np.frombuffer(a, t) for a, t in ((self.chances, "f8"), (self.ids, "i4"), (self.origins, "i8")))
-        active, node, steps = np.arange(len(last)), last, []
-        pieces = np.zeros(len(last), np.int64)
-        while len(active):
-            seeds = mix(seeds + np.uint64(1))
-            draw = node + (seeds >> np.uint64(12)).astype(np.float64) * 2.0**-52
-            edge = np.searchsorted(chances, draw, "right")
-            steps.append((active, ids[edge]))
-            pieces[active] += 1
-            node = origins[edge]
-            more = node > begins[active]
-            active, node, seeds = active[more], node[more], seeds[more]
-        del chances, ids, origins  # the arrays can grow again
-        ends = np.cumsum(pieces)
-        out = np.zeros(int(ends[-1]) if len(ends) else 0, np.int32)
-        for back, (words, drawn) in enumerate(steps):
-            out[ends[words] - 1 - back] = drawn
-        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-        return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        spelling = model_spelling(model_path)
+        ids = np.array(list(spelling.weights), np.int32)
+        spelled = spelling.pieces.take(pa.array(ids))
+        sizes = np.asarray(pc.binary_length(spelled)).astype(np.int64)
+        ends = np.cumsum(sizes)
+        hashes = SpanHasher(b"".join(spelled.to_pylist())).spans(ends - sizes, ends)
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], ids[order]
+        self.logs = sharpness * np.log(np.array(list(spelling.weights.values())))[order]
+        self.maybe = np.zeros(1 << FILTER_BITS, bool)
+        self.maybe[self._filter(hashes)] = True
+        self.longest = int(sizes.max())
+        self.byte_ids = spelling.byte_ids
+
+    @staticmethod
+    def _filter(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
-    def spell(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.spelled.__getitem__, ids.tolist()))[1:]
+    def _edges(self, data: bytes, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``start, end, id, log weight`` of every piece that fits somewhere; ``stops`` has the end of each byte's word."""
+        hasher, at = SpanHasher(data), np.arange(len(data))
+        found = [(at, at + 1, self.byte_ids[np.frombuffer(data, np.uint8)], np.full(len(data), np.log(BYTE_WEIGHT)))]
+        for length in range(1, self.longest + 1):
+            at = at[stops[at] - at >= length]
+            hashes = hasher.spans(at, at + length)
+            likely = np.flatnonzero(self.maybe[self._filter(hashes)])
+            hashes = hashes[likely]
+            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            hit = self.hashes[place] == hashes
+            start, place = at[likely[hit]], place[hit]
+            found.append((start, start + length, self.ids[place], self.logs[place]))
+        return tuple(map(np.concatenate, zip(*found)))
 
+    def lattice(self, words: list[bytes]) -> Lattice:
+        """Sum the paths to every place, in all words at once: first those to each word's first byte, and so on."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        ends = np.cumsum(sizes)
+        start, end, ids, logs = self._edges(b"".join(words), np.repeat(ends, sizes))
+        depth = end - np.repeat(ends - sizes, sizes)[end - 1]
+        sizes_of_pieces = np.where(np.arange(len(end)) < int(ends[-1]), 0, end - start)  # byte pieces come last
+        order = np.argsort(((depth + 1) * (int(ends[-1]) + 1) + end) * (self.longest + 1) - sizes_of_pieces)
+        start, end, ids, logs, depth = start[order], end[order], ids[order], logs[order], depth[order]
+        first = np.flatnonzero(np.diff(end, prepend=-1))  # of each group of pieces with the same end
+        counts = np.diff(first, append=len(end))
+        total, chances = np.zeros(int(ends[-1]) + 1), np.zeros(len(end))
+        begins = start == end - depth
+        layers = np.searchsorted(depth[first], np.arange(1, int(sizes.max()) + 2))
+        for a, b in zip(layers[:-1].tolist(), layers[1:].tolist()):
+            if b - a < FEW_WORDS:
+                lo = first[a]
+                chances[lo:] = path_shares(logs[lo:], start[lo:], end[lo:], begins[lo:], total)
+                break
+            lo, hi = first[a], first[b] if b < len(first) else len(end)
+            paths = logs[lo:hi] + np.where(begins[lo:hi], 0.0, total[start[lo:hi]])
+            at, each = first[a:b] - lo, counts[a:b]
+            top = np.maximum.reduceat(paths, at)
+            shares = np.exp(paths - np.repeat(top, each))
+            sums = np.add.reduceat(shares, at)
+            total[end[first[a:b]]] = top + np.log(sums)
+            chances[lo:hi] = shares / np.repeat(sums, each)
+        chances[first + counts - 1] = 2
+        first_of = np.zeros(int(ends[-1]) + 1, np.int64)
+        first_of[end[first]] = first
+        return Lattice(chances, ids, start, first_of)
 
-_loaded: dict[tuple[str, float], PieceLattice] = {}
+    def sample(self, texts: list[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all texts, each drawn by its 64-bit key, and how many each text has."""
+        number: defaultdict[bytes, int] = defaultdict()
+        number.default_factory = number.__len__
+        found = [np.fromiter(map(number.__getitem__, WORD.findall(b" " + t)), np.int64) if t else np.zeros(0, np.int64) for t in texts]
+        if not number:
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        lattice = self.lattice(list(number))
+        ends = np.cumsum([len(w) for w in number])
+        word, counts = np.concatenate(found), np.array([len(f) for f in found])
+        node, begins = ends[word], np.concatenate([[0], ends])[word]
+        place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
+        seeds = mix(np.repeat(keys, counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        active, steps, drawn = np.arange(len(word)), [], np.zeros(len(word), np.int64)
+        while len(active) >= FEW_WORDS:
+            edge = lattice.draw(node, step_shares(seeds, np.array([len(steps)], np.uint64)))
+            steps.append((active, lattice.ids[edge]))
+            drawn[active] += 1
+            node = lattice.origins[edge]
+            more = node > begins[active]
+            active, node, seeds = active[more], node[more], seeds[more]
+        alone = [lattice.draw_path(int(n), int(begins[w]), seed, len(steps)) for w, n, seed in zip(active, node, seeds)]
+        drawn[active] += np.array([len(edges) for edges in alone], np.int64)
+        last = np.cumsum(drawn)
+        out = np.zeros(int(last[-1]), np.int32)
+        for back, (words, pieces) in enumerate(steps):
+            out[last[words] - 1 - back] = pieces
+        for w, edges in zip(active, alone):
+            out[last[w] - drawn[w] : last[w] - len(steps)] = lattice.ids[edges[::-1]]
+        return out, np.diff(np.concatenate([[0], last])[np.concatenate([[0], np.cumsum(counts)])])
 
 
-def piece_lattice(model_path: str, sharpness: float = 1.0) -> PieceLattice:
-    key = model_path, sharpness
-    if key not in _loaded:
-        _loaded[key] = PieceLattice(model_path, sharpness)
-    return _loaded[key]
+@lru_cache(maxsize=2)
+def piece_sampler(model_path: str, sharpness: float) -> PieceSampler:
+    return PieceSampler(model_path, sharpness)
 
 
 def encode_sampled(
@@ -150,19 +253,19 @@ def encode_sampled(
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series, keys: pd.Series) -> pd.Series:
-        lattice = piece_lattice(model_path, sharpness)
-        data = [t.encode("utf-8", "surrogatepass") for t in texts]
-        seeds = np.array([zlib.crc32(k.encode()) | seed << 32 for k in keys], np.uint64)
-        out: list[np.ndarray] = []
-        start = size = 0
-        for i, text in enumerate(data):
-            size += len(text) // 6 + 1
-            if size > WORDS_AT_ONCE or i == len(data) - 1:
-                out += lattice.sample(data[start : i + 1], mix(seeds[start : i + 1]))
-                start, size = i + 1, 0
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        sampler = piece_sampler(model_path, sharpness)
+        seeds = mix(np.array([zlib.crc32(k.encode()) | seed << 32 for k in keys.to_pylist()], np.uint64))
+        sizes = np.asarray(pc.binary_length(texts)).astype(np.int64)
+        part = np.cumsum(sizes) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        parts = [
+            sampler.sample(texts[a:b].cast(pa.binary()).to_pylist(), seeds[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b > a
+        ]
+        pieces, counts = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces))
 
     key = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
     return docs.withColumn(pieces_col, encode(whole_text(F.col(text_col)), key))
@@ -175,9 +278,11 @@ def decode_pieces(docs: DataFrame, model_path: str, pieces_col: str = "pieces",
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        lattice = piece_lattice(model_path)
-        return pd.Series([lattice.spell(np.asarray(ids)).decode("utf-8", "replace") for ids in column], dtype=object)
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        spelled = model_spelling(model_path).pieces
+        # The first byte is the space that encoding put before the text.
+        texts = (b"".join(spelled.take(row.values).to_pylist())[1:] if len(row.values) else b"" for row in column)
+        return pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
 
     return docs.withColumn(text_col, decode(F.coalesce(F.col(pieces_col), F.array().cast("array<int>"))))

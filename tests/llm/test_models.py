@@ -15,8 +15,9 @@ from corpusflow.llm.language_model import language_model_scores, listed_words
 from corpusflow.llm.main_text import extract_main_text, main_text
 from corpusflow.llm.neighbours import nearest_neighbours
 from corpusflow.llm.packing import SourceQueue, fill_windows, pack_documents
-from corpusflow.llm.piece_sampling import decode_pieces, encode_sampled
+from corpusflow.llm.piece_sampling import decode_pieces, encode_sampled, model_spelling, piece_sampler
 from corpusflow.llm.quality import fit_additive_model, keep_good_documents, score_documents
+from corpusflow.llm.span_hash import mix
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -180,6 +181,38 @@ def test_sampled_pieces_spell_the_text(spark, docs, texts):
     assert sum(other[i] != r.pieces for i, r in found.items()) > len(texts) / 2
 
 
+@needs_tokenizers
+def test_sampled_pieces_follow_the_path_weights():
+    model, draws = os.path.join(TOKENIZERS, "piece_bpe_32k.model"), 50_000
+    spelling = model_spelling(model)
+    spelled = spelling.pieces.to_pylist()
+    known = {spelled[i]: (i, weight) for i, weight in spelling.weights.items()}
+
+    def segmentations(rest):
+        if not rest:
+            yield (), 1.0
+        for size in range(1, len(rest) + 1):
+            if rest[:size] in known:
+                piece, weight = known[rest[:size]]
+                yield from (((piece, *more), weight * others) for more, others in segmentations(rest[size:]))
+
+    expected = dict(segmentations(b" states"))
+    pieces, counts = piece_sampler(model, 1.0).sample([b"states"] * draws, mix(np.arange(draws, dtype=np.uint64)))
+    seen = Counter(tuple(p.tolist()) for p in np.split(pieces, np.cumsum(counts)[:-1]))
+    assert set(seen) <= set(expected)
+    assert all(abs(seen[k] / draws - w / sum(expected.values())) < 0.01 for k, w in expected.items())
+
+
+@needs_tokenizers
+def test_a_word_gets_the_same_pieces_alone_and_among_others():
+    sampler = piece_sampler(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), 1.0)
+    words = [b"w%d-straat" % i * (i % 9 + 1) for i in range(200)]
+    keys = mix(np.arange(200, dtype=np.uint64))
+    pieces, counts = sampler.sample(words, keys)
+    together = np.split(pieces, np.cumsum(counts)[:-1])
+    assert all(np.array_equal(sampler.sample([w], keys[i : i + 1])[0], together[i]) for i, w in enumerate(words))
+
+
 def test_main_text():
     page = (
         "<title>T</title><nav><ul><li>Home<li>News</ul></nav><div class='cookie-notice'>We use cookies</div>"
