@@ -12,6 +12,7 @@ import math
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from operator import itemgetter
 from typing import NamedTuple
@@ -21,14 +22,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from corpusflow.llm.common import ship_package, whole_text
 from corpusflow.llm.span_hash import SpanHasher, mix
+from corpusflow.llm.word_bytes import slices
 
 #: Pieces begin at a space or a line end at the latest; none crosses these bounds.
 WORD = re.compile(rb" +[^ \n]*|\n|[^ \n]+")
-#: Texts are sampled together up to this many bytes; a longer text goes alone.
-BYTES_AT_ONCE = 4 << 20
+#: Bytes of text that are sampled together, beyond which only the last text may reach.
+BYTES_AT_ONCE = 1 << 19
 #: Weight of a byte piece; too small to matter where another piece fits.
 BYTE_WEIGHT = 1e-12
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -253,22 +256,21 @@ def encode_sampled(
     """
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        sampler = piece_sampler(model_path, sharpness)
-        seeds = mix(np.array([zlib.crc32(k.encode()) | seed << 32 for k in keys.to_pylist()], np.uint64))
-        sizes = np.asarray(pc.binary_length(texts)).astype(np.int64)
-        part = np.cumsum(sizes) // BYTES_AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-        parts = [
-            sampler.sample(texts[a:b].cast(pa.binary()).to_pylist(), seeds[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b > a
-        ]
-        pieces, counts = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces))
-
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != pieces_col]
     key = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
-    return docs.withColumn(pieces_col, encode(whole_text(F.col(text_col)), key))
+    rows = docs.select(F.struct(*rest).alias("row"), key.alias("key"), whole_text(F.col(text_col)).alias("text"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = piece_sampler(model_path, sharpness)
+        for batch in slices(batches, "text", BYTES_AT_ONCE):
+            seeds = np.array([zlib.crc32(k.encode()) | seed << 32 for k in batch["key"].to_pylist()], np.uint64)
+            pieces, counts = sampler.sample(batch["text"].cast(pa.binary()).to_pylist(), mix(seeds))
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            drawn = pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces))
+            yield pa.RecordBatch.from_arrays([batch["row"], drawn], ["row", "pieces"])
+
+    result = StructType([rows.schema["row"], StructField("pieces", ArrayType(IntegerType()))])
+    return rows.mapInArrow(encode, result).select("row.*", F.col("pieces").alias(pieces_col))
 
 
 def decode_pieces(docs: DataFrame, model_path: str, pieces_col: str = "pieces", text_col: str = "decoded") -> DataFrame:
