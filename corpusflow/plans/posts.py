@@ -105,10 +105,12 @@ def ingest_tweet_lines(spark: SparkSession, path: str, posts_path: str) -> DataF
 
     Damaged lines are kept unaltered, with their file, in ``<posts_path>-damaged``; loading the
     same files again adds none twice.  Readable posts that cannot be used go to
-    ``<posts_path>-quarantine``.  Every line is parsed once: the result is stored before it is split.
+    ``<posts_path>-quarantine``.  Every line is parsed once: the result is stored before it is split,
+    with the text of damaged lines only.
     """
     posts_path = posts_path.rstrip("/")
-    read = write_and_reload(read_tweet_lines(spark, path), new_table_path(spark, "tweet_lines"))
+    parsed = read_tweet_lines(spark, path).withColumn("line", F.when(F.col("tweet").isNull(), F.col("line")))
+    read = write_and_reload(parsed, new_table_path(spark, "tweet_lines"))
     damaged = read.filter(F.col("tweet").isNull()).groupBy("file", "line").agg(F.count(F.lit(1)).alias("copies"))
     kept = _existing(spark, posts_path + "-damaged")
     if kept is not None:

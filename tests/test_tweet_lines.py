@@ -33,3 +33,14 @@ def test_damaged_lines_cost_no_neighbour(spark, tmp_dir):
         assert sorted(r.id for r in spark.read.parquet(posts + "-quarantine").collect()) == [60, 61]
     assert found[1].text == json.loads(lines[1])["text"] and found[1].received_at is None and found[1].user_id == 7
     assert found[big].lang == "nl" and found[big].received_at == dt.datetime(2012, 1, 6, 10, 0, 1, 123)
+
+
+def test_readable_lines_are_not_stored_beside_their_posts(spark, tmp_dir, monkeypatch):
+    files, kept = os.path.join(tmp_dir, "files"), os.path.join(tmp_dir, "kept")
+    os.makedirs(files)
+    with open(os.path.join(files, "a.json"), "w", encoding="utf-8") as out:
+        out.write(_line(1) + "\n" + _line(2)[:20])  # the second line is cut off for the test
+    monkeypatch.setattr("corpusflow.plans.posts.new_table_path", lambda spark, name: os.path.join(kept, name))
+    ingest_tweet_lines(spark, files, os.path.join(tmp_dir, "posts"))
+    rows = spark.read.parquet(os.path.join(kept, "tweet_lines")).collect()
+    assert {r.tweet and r.tweet.id: r.line for r in rows} == {1: None, None: _line(2)[:20]}
