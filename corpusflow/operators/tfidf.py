@@ -1,32 +1,55 @@
 """TF-IDF term weights per post, and each post's most characteristic terms.
 
 ``tfidf = tf * ln((N + 1) / (df + 1))`` with raw ``tf`` and ``N`` posts, the
-same smoothing as Spark ML's ``IDF``.  Term frequencies aggregate map-side;
-document frequencies come from the (post, term) rows; the join on ``term`` is
-many-to-one, and adaptive execution splits a hot term's partition.
+same smoothing as Spark ML's ``IDF``.  The terms of a post are counted inside its
+row and stored, so no task keeps a table of all (post, term) pairs.  Frequent terms
+find their document frequency in a broadcast list of bounded length; only pairs of
+rarer terms are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import text_tokens
 from corpusflow.operators.stopwords import drop_stop_terms
+from corpusflow.storage import new_table_path, write_and_reload
 
+#: Terms whose document frequencies every task holds (some 20 MB), the most frequent ones.
+BROADCAST_TERMS = 200_000
 
-def term_frequencies(posts: DataFrame, stop: DataFrame) -> DataFrame:
-    """``post_id, term, tf, posts``: occurrences of each non-stop term per post id.
 
-    ``posts`` is the number of rows with that id that hold the term; it exceeds one
-    only where rows share an id.
+def _run_starts(items: str) -> Column:
+    """Where each run of equal items of a sorted array column begins, and the array's length at the end."""
+    places = F.transform(items, lambda x, i: F.when((i == 0) | (F.get(items, i - 1) != x), i))
+    return F.concat(F.filter(places, lambda i: i.isNotNull()), F.array(F.size(items)))
+
+
+def _run_length(starts: str, run: Column) -> Column:
+    return (F.get(starts, run + 1) - F.get(starts, run)).cast("long")
+
+
+def post_terms(posts: DataFrame) -> DataFrame:
+    """``post_id, posts, terms``: one row per post id, with the number of rows that share it.
+
+    ``terms`` has each distinct token with ``tf``, its occurrences, and ``posts``, the rows that hold it.
     """
-    # Sorted, so that a word's first place in the post is where the word before it differs.
-    tokens = posts.select("post_id", F.array_sort(text_tokens("text")).alias("tokens"))
-    first = lambda term, i: F.coalesce(F.get("tokens", i - 1) != term, F.lit(True)).cast("int")
-    each = F.transform("tokens", lambda t, i: F.struct(t.alias("term"), first(t, i).alias("posts")))
-    exploded = drop_stop_terms(tokens.select("post_id", F.inline(each)), stop)
-    return exploded.groupBy("post_id", "term").agg(F.count(F.lit(1)).alias("tf"), F.sum("posts").alias("posts"))
+    texts = posts.groupBy("post_id").agg(F.count(F.lit(1)).alias("posts"), F.collect_list("text").alias("texts"))
+    tokens = texts.select("post_id", "posts", F.transform("texts", text_tokens).alias("tokens"))
+    both = tokens.select(
+        "post_id",
+        "posts",
+        F.array_sort(F.flatten("tokens")).alias("every"),
+        F.array_sort(F.flatten(F.transform("tokens", F.array_distinct))).alias("once"),
+    )
+    runs = both.select("*", _run_starts("every").alias("every_at"), _run_starts("once").alias("once_at"))
+    # Both arrays hold the same terms in the same order.
+    first = F.slice("every_at", F.lit(1), F.size("every_at") - 1)
+    term = lambda at, run: F.struct(
+        F.get("every", at).alias("term"), _run_length("every_at", run).alias("tf"), _run_length("once_at", run).alias("posts")
+    )
+    return runs.select("post_id", "posts", F.transform(first, term).alias("terms"))
 
 
 def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None) -> DataFrame:
@@ -36,10 +59,18 @@ def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None) -> Dat
     ``df`` the number of rows that hold the term.  Where several rows share a
     ``post_id``, ``tf`` sums over them.
     """
-    n = posts.count() if n_posts is None else n_posts
-    tf = term_frequencies(posts, stop)
-    df = tf.groupBy("term").agg(F.sum("posts").alias("df"))
-    return tf.join(df, "term").select(
+    spark = posts.sparkSession
+    stored = write_and_reload(post_terms(posts), new_table_path(spark, "post_terms"))
+    n = (stored.agg(F.sum("posts")).first()[0] or 0) if n_posts is None else n_posts
+    pairs = drop_stop_terms(stored.select("post_id", F.inline("terms")), stop)
+    df = pairs.groupBy("term").agg(F.sum("posts").alias("df"))
+    if df.count() <= BROADCAST_TERMS:
+        found = pairs.join(F.broadcast(df), "term")
+    else:
+        frequent = write_and_reload(df.orderBy(F.desc("df"), "term").limit(BROADCAST_TERMS), new_table_path(spark, "frequent_terms"))
+        rarer = pairs.join(F.broadcast(frequent.select("term")), "term", "left_anti").join(df, "term")
+        found = pairs.join(F.broadcast(frequent), "term").unionByName(rarer)
+    return found.select(
         "post_id",
         "term",
         "tf",

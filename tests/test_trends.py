@@ -84,6 +84,15 @@ def test_tfidf_counts_rows_that_share_an_id_as_separate_posts(spark):
     assert got == {(1, "kat"): (3, 2), (1, "vis"): (1, 2), (2, "vis"): (1, 2)}
 
 
+def test_tfidf_shuffles_only_rare_terms(spark, monkeypatch):
+    p, stop = _posts(spark), _stop(spark)
+    held = tfidf.tf_idf(p, stop)
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(post_id" not in plan
+    monkeypatch.setattr(tfidf, "BROADCAST_TERMS", 1)
+    assert sorted(tfidf.tf_idf(p, stop).collect()) == sorted(held.collect())
+
+
 def test_arrival_lag_and_quarantine(spark):
     from corpusflow.sources.tweets import rejected_posts
 
