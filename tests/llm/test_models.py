@@ -15,7 +15,7 @@ from corpusflow.llm.language_model import language_model_scores, listed_words
 from corpusflow.llm.main_text import extract_main_text, main_text
 from corpusflow.llm.neighbours import nearest_neighbours
 from corpusflow.llm.packing import SourceQueue, fill_windows, pack_documents
-from corpusflow.llm.piece_sampling import decode_pieces, encode_sampled, model_spelling, piece_sampler
+from corpusflow.llm.piece_sampling import KEPT_BYTES, PieceSampler, decode_pieces, encode_sampled, model_spelling, piece_sampler, spelled_texts
 from corpusflow.llm.quality import fit_additive_model, keep_good_documents, score_documents
 from corpusflow.llm.span_hash import mix
 
@@ -213,6 +213,33 @@ def test_a_word_gets_the_same_pieces_alone_and_among_others():
     assert all(np.array_equal(sampler.sample([w], keys[i : i + 1])[0], together[i]) for i, w in enumerate(words))
 
 
+@needs_tokenizers
+def test_known_words_keep_their_lattice(monkeypatch):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    sampler = PieceSampler(model, 1.0)
+    words = [b"w%d-straat" % i * (i % 9 + 1) for i in range(40)]
+    keys = mix(np.arange(40, dtype=np.uint64))
+    alone = []
+    for i, word in enumerate(words):
+        alone.append(PieceSampler(model, 1.0).sample([word], keys[i : i + 1])[0])
+    sampler.sample(words, keys)
+    monkeypatch.setattr(sampler, "lattice", None)
+    pieces, counts = sampler.sample(words, keys)
+    assert all(map(np.array_equal, np.split(pieces, np.cumsum(counts)[:-1]), alone))
+    monkeypatch.undo()
+    sampler.sample([b"x" * (KEPT_BYTES + 1)], keys[:1])
+    assert not sampler.number and len(sampler.known.ids) == 0
+
+
+@needs_tokenizers
+def test_piece_lists_are_decoded_together():
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    pieces = model_spelling(model).pieces
+    byte = {code: pieces.index(bytes([code])).as_py() for code in (0x20, 0xC3, 0xA9)}
+    rows = pa.array([[1], [], [byte[0x20], byte[0xC3], byte[0xA9]], [byte[0x20], byte[0xC3]]], pa.list_(pa.int32()))
+    assert spelled_texts(pieces, rows.slice(1)).to_pylist() == ["", "é", "\ufffd"]
+
+
 def test_main_text():
     page = (
         "<title>T</title><nav><ul><li>Home<li>News</ul></nav><div class='cookie-notice'>We use cookies</div>"
