@@ -56,6 +56,20 @@ def test_network_chances_sum_to_one_and_windows_carry_the_state(monkeypatch):
     assert net.score_documents(shape, flat, tokens, np.array([70, 71, 100])) == pytest.approx(whole, rel=1e-4)
 
 
+def test_training_in_small_parts_gives_the_same_weights(monkeypatch):
+    shape = net.Shape(4, 3, 7, 2)
+    tokens, ends = np.random.default_rng(4).integers(0, shape.tokens, 900), np.array([1, 400, 900])
+    start = net.fresh_weights(shape, np.ones(shape.tokens))
+    whole = net.Trainer(shape, start)
+    whole.learn(tokens, ends)
+    monkeypatch.setattr(net, "ROWS_AT_ONCE", 5)
+    monkeypatch.setattr(net, "WEIGHTS_AT_ONCE", 7)
+    parts = net.Trainer(shape, start)
+    parts.learn(tokens, ends)
+    assert whole.steps == parts.steps and parts.flat == pytest.approx(whole.flat, abs=1e-2)
+    assert abs(whole.flat - start).max() > 0.1
+
+
 def test_training_cuts_only_long_documents():
     parts, before = net.training_parts(np.arange(1, 31), np.array([4, 15, 20, 30]), 5)
     assert parts.tolist() == [4, 9, 14, 15, 20, 25, 30]
