@@ -12,7 +12,10 @@ normalised text, so copies of a text always fall on one side and reruns agree.
 from __future__ import annotations
 
 import logging
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StopWordsRemover, StringIndexer
@@ -93,21 +96,30 @@ def validation_side(text: Column, share: float = 0.2) -> Column:
     return bucket < F.lit(int(round(share * HASH_BUCKETS)))
 
 
-def choose_reg(train: DataFrame, fit, score, grid=REG_GRID) -> float:
+def choose_reg(train: DataFrame, fit, score, grid=REG_GRID, at_once: int = 1) -> float:
     """Regularisation with the best accuracy on the validation slice of ``train``.
 
     ``train`` holds ``text`` and ``features``; ``fit(rows, reg)`` returns a
     fitted classifier and ``score(model, rows)`` its accuracy.  Strong
     regularisation tends to the majority class, so the choice is never worse
     on validation than always predicting it.
+
+    ``at_once`` models are fitted side by side.  Each keeps its own copy of the
+    rows while it is fitted, so this suits short texts.
     """
     flagged = train.withColumn("_val", validation_side(F.col("text")))
     inner, val = flagged.filter(~F.col("_val")), flagged.filter(F.col("_val"))
     if val.limit(1).count() == 0 or inner.limit(1).count() == 0:
         return grid[len(grid) // 2]
+
+    def accuracy(reg: float) -> float:
+        return score(fit(inner, reg), val)
+
+    with ThreadPool(at_once) as pool:
+        tries = [inheritable_thread_target(train.sparkSession)(partial(accuracy, reg)) for reg in grid]
+        found = pool.map(lambda run: run(), tries, chunksize=1)
     best, best_acc = grid[0], -1.0
-    for reg in grid:
-        acc = score(fit(inner, reg), val)
+    for reg, acc in zip(grid, found):
         log.info("reg %s validation accuracy %.4f", reg, acc)
         if acc > best_acc + 1e-9:
             best, best_acc = reg, acc
@@ -139,7 +151,8 @@ def fit_topic_model(train: DataFrame, stop_words: list[str], reg: float | None =
                                   family="multinomial").fit(rows)
 
     if reg is None:
-        reg = choose_reg(data, fit, lambda m, rows: _accuracy(m, rows, "label_idx"))
+        # One fit leaves most cores idle between its many short passes.
+        reg = choose_reg(data, fit, lambda m, rows: _accuracy(m, rows, "label_idx"), at_once=len(REG_GRID))
     lr = fit(data, reg)
     return PipelineModel(stages=[indexer, featurizer(stop_words), lr])
 
