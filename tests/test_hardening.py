@@ -9,6 +9,7 @@ from corpusflow.functions.html import decode_body, html_to_text
 from corpusflow.operators.articles import book_paths
 from corpusflow.operators.stopwords import drop_stop_terms, remove_stopwords
 from corpusflow.plans import books, pages
+from corpusflow.sinks.book_files import write_books
 from corpusflow.sources.manifests import latest_uploads, manifest_articles
 from corpusflow.sources.reading_lists import parse_reading_lists
 
@@ -107,6 +108,26 @@ def test_every_manifest_gives_books_with_their_own_text(spark, tables):
         assert f"page number {r.url[-1]}" in text
 
 
+def test_equal_books_in_several_places_take_up_disk_space_once(spark, tables):
+    rows = books.book_job_entry(spark, tables, os.path.join(tables, "books")).collect()
+    saved = [os.stat(r.path) for r in rows if r.source == "readlater"]
+    assert len(saved) == 2 and len({s.st_ino for s in saved}) == 1
+    assert len({os.stat(r.path).st_ino for r in rows}) == 3
+
+
+def test_book_with_many_paths_is_written_to_each(spark, tables, monkeypatch):
+    monkeypatch.setattr(books, "PATHS_AT_ONCE", 2)
+    planned = spark.range(5).select(
+        F.lit("http://p/1").alias("url"), F.lit(None).cast("string").alias("title"), F.lit("A").alias("author"),
+        F.concat(F.lit(tables + "/many/"), "id").alias("path"),
+    )
+    listed = books.equal_books(planned)
+    assert sorted(len(r.path) for r in listed.collect()) == [1, 2, 2]
+    outcomes = write_books(listed.withColumn("epub", F.lit(b"book")), tables + "/many").collect()
+    assert sorted(r.path for r in outcomes) == [f"{tables}/many/{i}" for i in range(5)]
+    assert {open(r.path, "rb").read() for r in outcomes} == {b"book"}
+
+
 def test_resumed_conversion_lists_every_book(spark, tables):
     root = os.path.join(tables, "resumed")
     books.convert_manifest_books(spark, tables, root)
