TF-IDF (posts_tfidf): sum document frequencies once

Symptom: Weighing terms read the stored term counts six times and summed every term's document frequency three times.
Evidence: Over 0.51 GB of documents and 100,000 posts, one run read 1,613,069 rows in 30 stages, shuffled 114 MB and took 59 CPU seconds a GB.
Fix: The number of posts and pairs is noted while the counts are written, the frequent terms are stored once and broadcast once, and rarer terms are summed by a window where their pairs arrive.
Effect: at 1 GB of input CPU 1761 -> 1402 s, shuffle 2.20 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.88 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 174 -> 101 MB; at 6 GB of input CPU 8606 -> 6412 s, shuffle 12.91 -> 11.16 GB, spill 0.01 -> 0.01 GB, read 44.47 -> 29.22 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 239 -> 235 MB; with hot keys, at 1 GB of input CPU 2385 -> 1310 s, shuffle 1.86 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 3.84 GB, longest task 78 -> 43 s, peak JVM execution memory of a task 122 -> 85 MB.

@@ -4,12 +4,12 @@
 same smoothing as Spark ML's ``IDF``.  The terms of a post are counted inside its
 row and stored, so no task keeps a table of all (post, term) pairs.  Frequent terms
 find their document frequency in a broadcast list of bounded length; only pairs of
-rarer terms are shuffled.
+rarer terms are shuffled, and their frequencies are summed where they arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import text_tokens
@@ -60,16 +60,23 @@ def tf_idf(posts: DataFrame, stop: DataFrame, n_posts: int | None = None) -> Dat
     ``post_id``, ``tf`` sums over them.
     """
     spark = posts.sparkSession
-    stored = write_and_reload(post_terms(posts), new_table_path(spark, "post_terms"))
-    n = (stored.agg(F.sum("posts")).first()[0] or 0) if n_posts is None else n_posts
+    size = Observation()
+    counted = post_terms(posts).observe(size, F.sum("posts").alias("posts"), F.sum(F.size("terms")).alias("pairs"))
+    stored = write_and_reload(counted, new_table_path(spark, "post_terms"))
+    n = (size.get["posts"] or 0) if n_posts is None else n_posts
     pairs = drop_stop_terms(stored.select("post_id", F.inline("terms")), stop)
     df = pairs.groupBy("term").agg(F.sum("posts").alias("df"))
-    if df.count() <= BROADCAST_TERMS:
+    if (size.get["pairs"] or 0) <= BROADCAST_TERMS:
         found = pairs.join(F.broadcast(df), "term")
     else:
-        frequent = write_and_reload(df.orderBy(F.desc("df"), "term").limit(BROADCAST_TERMS), new_table_path(spark, "frequent_terms"))
-        rarer = pairs.join(F.broadcast(frequent.select("term")), "term", "left_anti").join(df, "term")
-        found = pairs.join(F.broadcast(frequent), "term").unionByName(rarer)
+        held = Observation()
+        most = df.orderBy(F.desc("df"), "term").limit(BROADCAST_TERMS).observe(held, F.count(F.lit(1)).alias("terms"))
+        frequent = F.broadcast(write_and_reload(most, new_table_path(spark, "frequent_terms")))
+        found = pairs.join(frequent, "term")
+        if held.get["terms"] == BROADCAST_TERMS:
+            # The same broadcast list serves both joins.  Rarer terms have few pairs each, so their windows are small.
+            rarer = pairs.join(frequent, "term", "left").filter(F.col("df").isNull())
+            found = found.unionByName(rarer.withColumn("df", F.sum("posts").over(Window.partitionBy("term"))))
     return found.select(
         "post_id",
         "term",

@@ -93,6 +93,24 @@ def test_tfidf_shuffles_only_rare_terms(spark, monkeypatch):
     assert sorted(tfidf.tf_idf(p, stop).collect()) == sorted(held.collect())
 
 
+def test_tfidf_sums_document_frequencies_once(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "BROADCAST_TERMS", 1)
+    plan = tfidf.tf_idf(_posts(spark), _stop(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "partial_sum" not in plan
+
+
+def test_tfidf_of_odd_rows(spark, monkeypatch):
+    rows = [(None, "kat vis"), (None, "kat"), (1, None), (2, ""), (2, "de vis"), (2, "de vis"), (3, "hond")]
+    p = spark.createDataFrame(rows, "post_id long, text string")
+    expected = {(None, "kat", 2, 2), (None, "vis", 1, 3), (2, "vis", 2, 3), (3, "hond", 1, 1)}
+    for held in (1, 2, 3, 4, 100):  # frequent terms that every task holds
+        monkeypatch.setattr(tfidf, "BROADCAST_TERMS", held)
+        weights = tfidf.tf_idf(p, _stop(spark)).collect()
+        assert len(weights) == 4 and {(r.post_id, r.term, r.tf, r.df) for r in weights} == expected
+        assert all(math.isclose(r.tfidf, r.tf * math.log(8 / (r.df + 1))) for r in weights)
+        assert tfidf.tf_idf(p.limit(0), _stop(spark)).count() == 0
+
+
 def test_arrival_lag_and_quarantine(spark):
     from corpusflow.sources.tweets import rejected_posts
 
