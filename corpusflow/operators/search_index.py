@@ -3,8 +3,8 @@
 Each addition stores its own lists; readers merge them, so adding posts again, late or in
 any order gives the same lists.  A list is stored in ``BLOCKS`` parts by post id, so a word
 that half of all posts hold fills no single row, and two words' lists are intersected part
-by part.  Files are split by a hash of the word and sorted by word: a search opens the
-folders of its own words and skips the rest inside them.
+by part.  Files hold neighbouring words and are sorted by word: a search skips the files,
+and the parts of files, of other words.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ SCHEMA = "term string, day date, block int, post_ids array<bigint>"
 
 def add_posts(posts: DataFrame, index_dir: str) -> None:
     """Add ``post_id, day, text`` rows to the index; all tokens count, stop words too."""
-    words = posts.select("day", "post_id", F.explode(F.array_distinct(text_tokens("text"))).alias("term"))
-    block = F.pmod(F.xxhash64("post_id"), F.lit(BLOCKS)).cast("int")
-    lists = words.groupBy("term", "day", block.alias("block")).agg(F.collect_set("post_id").alias("post_ids"))
-    write_version(lists.repartitionByRange("term").sortWithinPartitions("term"), index_dir)
+    key = ["term", "day", "block"]
+    block = F.pmod(F.xxhash64("post_id"), F.lit(BLOCKS)).cast("int").alias("block")
+    words = posts.select(F.explode(F.array_distinct(text_tokens("text"))).alias("term"), "day", block, "post_id")
+    # Split before the lists are made: a text grows manyfold into its words, and one shuffle serves lists and files.
+    lists = words.repartitionByRange(*key).groupBy(*key).agg(F.collect_set("post_id").alias("post_ids"))
+    write_version(lists.sortWithinPartitions("term"), index_dir)
 
 
 def _merged(rows: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def _merged(rows: DataFrame) -> DataFrame:
 
 def posting_lists(spark: SparkSession, index_dir: str) -> DataFrame:
     """``term, day, post_ids``: each word's posts of each day, ascending."""
-    blocks = _merged(read_all(spark, index_dir, SCHEMA))
-    return blocks.groupBy("term", "day").agg(F.array_sort(F.flatten(F.collect_list("post_ids"))).alias("post_ids"))
+    ids = F.array_distinct(F.flatten(F.collect_list("post_ids")))
+    return read_all(spark, index_dir, SCHEMA).groupBy("term", "day").agg(F.sort_array(ids).alias("post_ids"))
 
 
 def search(spark: SparkSession, index_dir: str, query: str) -> DataFrame:

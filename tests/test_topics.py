@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpusflow.operators import search_index
 from corpusflow.operators.associations import related_terms, rising_topics
@@ -70,6 +71,28 @@ def test_search_reads_only_its_own_words(spark, posts, tmp_dir):
     assert "EqualTo(term,kat)" in scan
 
 
+def test_a_word_of_every_post_is_spread_over_files(spark, posts, tmp_dir):
+    small = "spark.sql.adaptive.coalescePartitions.enabled"  # joins the small partitions of a test
+    spark.conf.set(small, "false")
+    try:
+        search_index.add_posts(posts(*[(i % 9, "kat") for i in range(300)]), tmp_dir + "/index")
+    finally:
+        spark.conf.unset(small)
+    stored = spark.read.parquet(tmp_dir + "/index/v-*").groupBy(F.input_file_name()).agg(F.sum(F.size("post_ids")).alias("posts"))
+    held = [r.posts for r in stored.collect()]
+    assert sum(held) == 300 and max(held) < 200
+
+
+def test_index_of_odd_rows(spark, tmp_dir):
+    rows = [(1, DAY, "kat kat"), (1, DAY, "kat kat"), (1, None, "kat"), (2, DAY, None), (3, DAY, ""), (None, DAY, "vis"), (4, DAY, "Vis")]
+    table = spark.createDataFrame(rows, "post_id long, day date, text string")
+    search_index.add_posts(table.limit(0), tmp_dir + "/index")
+    assert search_index.posting_lists(spark, tmp_dir + "/index").count() == 0
+    search_index.add_posts(table, tmp_dir + "/index")
+    lists = {(r.term, r.day): r.post_ids for r in search_index.posting_lists(spark, tmp_dir + "/index").collect()}
+    assert lists == {("kat", DAY): [1], ("kat", None): [1], ("vis", DAY): [4]}
+
+
 def test_weights_where_rows_share_an_id(spark, stop):
     rows = spark.createDataFrame([(1, "kat kat het vis"), (1, "kat"), (2, "vis")], "post_id long, text string")
     assert sorted((r.post_id, r.term, r.tf, r.df) for r in tf_idf(rows, stop).collect()) == [(1, "kat", 3, 2), (1, "vis", 1, 2), (2, "vis", 1, 2)]
