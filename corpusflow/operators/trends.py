Trend report (tweet_trend_report): count words once

Symptom: The report cut every stored post into words twice, once to find the top trends and once for their series.
Evidence: Over 0.09 GB of posts (1.4 million rows), one run read 6,916,717 rows, took 582 CPU seconds a GB, and its largest task held 70 MB.
Fix: The daily word counts are stored and read instead; only those of the top trends are joined with the calendar, without a shuffle.
Effect: at 1 GB of input CPU 866 -> 520 s, shuffle 2.65 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.31 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3581 -> 2634 s, shuffle 16.13 -> 16.05 GB, spill 0.00 -> 0.00 GB, read 18.07 -> 13.74 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 891 -> 635 s, shuffle 2.65 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.31 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.text import query_term, query_tokens, text_tokens
 from corpusflow.operators.stopwords import drop_stop_terms
+from corpusflow.storage import new_table_path, write_and_reload
 
 
 def with_tokens(posts: DataFrame) -> DataFrame:
@@ -148,18 +149,17 @@ def day_range(posts: DataFrame) -> tuple:
 def zero_filled(counts: DataFrame, terms: DataFrame, first, last) -> DataFrame:
     """``term, date, count`` for every term of ``terms`` and every day in range.
 
-    The grid is ``terms`` (a bounded, top-n table) times the calendar range, so
-    it is broadcast onto the counts; missing days get 0.
+    The grid is ``terms`` (a bounded, top-n table) times the calendar range.  No more
+    counts than the grid has cells belong to it, so they are broadcast; missing days get 0.
     """
     if first is None:
         return counts.sparkSession.createDataFrame([], "term string, date date, count bigint")
     grid = terms.select(
         "term", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
     )
-    return (
-        counts.select("term", "date", "count")
-        .join(F.broadcast(grid), ["term", "date"], "right")
-        .select("term", "date", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    own = counts.select("term", "date", "count").join(F.broadcast(terms.select("term")), "term", "left_semi")
+    return grid.join(F.broadcast(own), ["term", "date"], "left").select(
+        "term", "date", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )
 
 
@@ -183,9 +183,11 @@ def trend_report(posts: DataFrame, stop: DataFrame, k: int = 10, n: int = 5, min
     """Chart-ready report: ``term, date, count, slope`` for every top trend and day.
 
     ``posts`` should be a stored (or cached) table: it is scanned once for the
-    term counts and once for the day range.
+    term counts and once for the day range.  The counts, which several steps read,
+    are stored on the way.
     """
-    return report_from_counts(daily_term_counts(posts, stop, min_len), *day_range(posts), k, n)
+    counts = write_and_reload(daily_term_counts(posts, stop, min_len), new_table_path(posts.sparkSession, "term_counts"))
+    return report_from_counts(counts, *day_range(posts), k, n)
 
 
 def report_from_counts(counts: DataFrame, first, last, k: int = 10, n: int = 5) -> DataFrame:

@@ -62,6 +62,21 @@ def test_trend_chain(spark):
     assert {s for _, _, s in series["hond"]} == {-0.5}
 
 
+def test_trend_report_counts_words_once(spark):
+    plan = trends.trend_report(_posts(spark), _stop(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "regexp_extract_all" not in plan and "SortMergeJoin" not in plan
+
+
+def test_trend_report_of_odd_rows(spark):
+    day = lambda n: dt.date(2012, 1, n)
+    rows = [(1, day(6), None), (None, day(7), "kat"), (2, day(7), "kat kat"), (2, day(7), "kat"), (3, None, "vis"), (4, day(8), ""), (5, day(9), "de")]
+    p = spark.createDataFrame(rows, "post_id long, day date, text string").filter("day IS NOT NULL")
+    report = trends.trend_report(p, _stop(spark)).collect()
+    assert sorted((r.term, r.date.day, r["count"]) for r in report) == [("kat", 6, 0), ("kat", 7, 3), ("kat", 8, 0), ("kat", 9, 0)]
+    assert {round(r.slope, 6) for r in report} == {-0.3}
+    assert trends.trend_report(p.limit(0), _stop(spark)).count() == 0
+
+
 def test_query_trend_slope(spark):
     rows = trends.query_trend_slope(_posts(spark), "kat").orderBy("date").collect()
     assert [r["count"] for r in rows] == [1, 2, 3]
